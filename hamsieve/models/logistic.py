@@ -1,8 +1,8 @@
-"""Logistic regression on features scaled to unit variance.
+"""Logistic regression, by default on features scaled to unit variance.
 
 The objective is `C` times the weighted log loss, plus `l1_ratio` times the absolute coefficients,
-plus (1 - `l1_ratio`) / 2 times their squares; the intercept is free. One model is fitted by MLlib,
-a whole grid in shared passes.
+plus (1 - `l1_ratio`) / 2 times their squares; the intercept is free. One scaled model is fitted by
+MLlib, several models in shared passes.
 """
 
 from collections.abc import Sequence
@@ -16,24 +16,22 @@ from hamsieve.models.linear import LinearModel, held_out_margins
 from hamsieve.models.settings import LogisticSettings
 from hamsieve.models.shared_passes import Problem, solve_together
 from hamsieve.models.tiles import dense_tiles
-from hamsieve.models.training_set import CrossValidation, TrainingSet
+from hamsieve.models.training_set import CrossValidation, Folds, TrainingSet
 from hamsieve.operators.matrix import Scaler
 
-# Enough for the objective and the scores to settle; single coefficients take longer.
-SCORING_TOLERANCE = 1e-4
+# The first two bring the objective within one percent of its minimum, which settles the scores.
+# Single coefficients need the third.
+MLLIB_TOLERANCE = 1e-4
+SCORE_TOLERANCE = 1e-3
 COEFFICIENT_TOLERANCE = 1e-7
 
 
 def fit_logistic(
-    training: TrainingSet,
-    settings: LogisticSettings = LogisticSettings(),
-    *,
-    scale: bool = True,
-    tolerance: float = SCORING_TOLERANCE,
+    training: TrainingSet, settings: LogisticSettings = LogisticSettings()
 ) -> LinearModel:
-    """Fit one model on all rows. Without `scale`, the features are penalised as they are."""
+    """Fit one model on all rows."""
     summary = training.summary()
-    scaler = Scaler.unit_variance(summary) if scale else Scaler.identity(training.width)
+    scaler = Scaler.unit_variance(summary)
     rows = scaler.transform(training.weighted_rows(settings.balanced))
     estimator = LogisticRegression(
         weightCol="weight",
@@ -42,7 +40,7 @@ def fit_logistic(
         elasticNetParam=settings.l1_ratio,
         standardization=False,
         maxIter=settings.max_iter,
-        tol=tolerance,
+        tol=MLLIB_TOLERANCE,
     )
     fitted = estimator.fit(
         rows.withColumn("features", to_sparse_vector(F.col("features"), training.width))
@@ -56,30 +54,58 @@ def _log_loss(margins: np.ndarray, _widths: np.ndarray) -> tuple[np.ndarray, np.
     return np.log1p(tail) - np.minimum(margins, 0), np.where(margins < 0, 1, tail) / (1 + tail)
 
 
-def _problem(training: TrainingSet, settings: LogisticSettings, held_out: int | None) -> Problem:
-    """Scaling is folded into the penalty, so every fold has its own and the rows stay shared."""
-    divisors = Scaler.unit_variance(training.summary(held_out)).divisors
-    weighted = training.summary(held_out, settings.balanced)
+def _problem(
+    training: TrainingSet,
+    settings: LogisticSettings,
+    used: Folds,
+    scaler: Scaler,
+    tolerance: float = SCORE_TOLERANCE,
+) -> Problem:
+    """Scaling is folded into the penalty, so every fit has its own and the rows stay shared."""
+    weighted = training.summary(used, settings.balanced)
     return Problem(
-        row_weights=settings.C * training.class_weights(settings.balanced, held_out),
-        l1=settings.l1_ratio * divisors,
-        l2=(1 - settings.l1_ratio) * divisors**2,
+        row_weights=settings.C * training.class_weights(settings.balanced, used),
+        total_weight=settings.C * weighted.count,
+        l1=settings.l1_ratio * scaler.divisors,
+        l2=(1 - settings.l1_ratio) * scaler.divisors**2,
         mean=weighted.mean,
         variance=weighted.variance,
         max_steps=settings.max_iter,
+        tolerance=tolerance,
     )
 
 
+def fit_unscaled_logistic(
+    training: TrainingSet, settings: LogisticSettings = LogisticSettings()
+) -> LinearModel:
+    """Fit one model on the features as they are, precisely enough to compare its coefficients.
+
+    MLlib always works in units of each feature's deviation. An unscaled penalty on rare terms is
+    so stiff in those units that it needs about ten times as many passes.
+    """
+    scaler = Scaler.identity(training.width)
+    problem = _problem(training, settings, None, scaler, COEFFICIENT_TOLERANCE)
+    return LinearModel.from_unscaled(*solve_together(training, _log_loss, [problem]), scaler)
+
+
+def fit_logistic_per_fold(training: TrainingSet, settings: LogisticSettings) -> list[LinearModel]:
+    """Fit one model, with its own scaling, on the rows of each fold."""
+    scalers = [Scaler.unit_variance(training.summary([fold])) for fold in range(training.folds)]
+    problems = [_problem(training, settings, [fold], each) for fold, each in enumerate(scalers)]
+    solutions = solve_together(training, _log_loss, problems)
+    return list(map(LinearModel.from_unscaled, solutions, scalers))
+
+
 def cross_validate_logistic(
     training: TrainingSet, candidates: Sequence[LogisticSettings]
 ) -> CrossValidation:
     """Fit every candidate without each fold and, in the same passes, on all rows."""
-    left_out = [*range(training.folds), None]
-    problems = [_problem(training, settings, fold) for settings in candidates for fold in left_out]
-    weights = solve_together(training, dense_tiles, _log_loss, problems)
-    weights = weights.reshape(len(candidates), len(left_out), -1)
-    scaler = Scaler.unit_variance(training.summary())
+    fits = training.validation_fits()
+    scalers = [Scaler.unit_variance(training.summary(used)) for used in fits]
+    problems = [_problem(training, each, *fit) for each in candidates for fit in zip(fits, scalers)]
+    solutions = solve_together(training, _log_loss, problems)
+    weights = np.reshape(solutions, (len(candidates), len(fits), -1))
     return CrossValidation(
         held_out=held_out_margins(training, dense_tiles, weights, range(len(candidates))),
-        refit=lambda candidate: LinearModel.from_unscaled(weights[candidate, -1], scaler),
+        refit=lambda candidate: LinearModel.from_unscaled(weights[candidate, -1], scalers[-1]),
     )

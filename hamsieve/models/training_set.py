@@ -1,9 +1,10 @@
 """Training rows, laid out and cached once for all the fits that read them."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any, Protocol
 
 import numpy as np
@@ -14,10 +15,14 @@ from hamsieve.errors import DataError
 from hamsieve.functions.numeric import double_array
 from hamsieve.operators.matrix import FeatureSummary, Matrix, summarize_groups
 from hamsieve.operators.splits import DEFAULT_SEED, with_folds
+from hamsieve.sources.scratch import checkpoint
 
 _MAX_ROWS_PER_PARTITION = 250_000
 _ROWS_WORTH_A_TASK = 2_500
 
+# The folds that one fit learns from; None stands for all of them.
+Folds = Sequence[int] | None
+
 
 class Classifier(Protocol):
     """A fitted model, complete with its scaling."""
@@ -44,10 +49,7 @@ class CrossValidation:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows with `row_id`, `label`, `fold` and `features`, and their statistics.
-
-    Methods that take `held_out` describe the rows outside that fold, or all rows for None.
-    """
+    """Cached rows with `row_id`, `label`, `fold` and `features`, and their statistics."""
 
     rows: DataFrame
     width: int
@@ -55,60 +57,79 @@ class TrainingSet:
     partitions: int
     summaries: dict[tuple[int, int], FeatureSummary]
 
-    def class_weights(self, balanced: bool, held_out: int | None = None) -> np.ndarray:
+    def without(self, held_out: int) -> Folds:
+        """All folds but one."""
+        return [fold for fold in range(self.folds) if fold != held_out]
+
+    def validation_fits(self) -> list[Folds]:
+        """What a candidate is fitted on: all folds but each one in turn, and then all."""
+        return [*map(self.without, range(self.folds)), None]
+
+    def class_weights(self, balanced: bool, used: Folds = None) -> np.ndarray:
         """The weight of a row by `[fold, label]`; the weights sum to the number of rows used."""
         counts = np.zeros((self.folds, 2))
         for group, summary in self.summaries.items():
             counts[group] = summary.count
-        is_used = np.arange(self.folds) != held_out
+        is_used = np.array([used is None or fold in used for fold in range(self.folds)])
         per_class = counts[is_used].sum(axis=0)
         if not per_class.all():
-            raise DataError(f"both classes must occur outside fold {held_out}")
+            raise DataError(f"training needs both classes in the rows of folds {used}")
         return np.outer(is_used, per_class.sum() / (2 * per_class) if balanced else [1.0, 1.0])
 
-    def summary(self, held_out: int | None = None, balanced: bool = False) -> FeatureSummary:
+    def summary(self, used: Folds = None, balanced: bool = False) -> FeatureSummary:
         """The feature statistics, optionally with both classes counting equally."""
-        weights = self.class_weights(balanced, held_out)
+        weights = self.class_weights(balanced, used)
         parts = [part.weighted(weights[group]) for group, part in self.summaries.items()]
         return FeatureSummary.pooled([part for part in parts if part.count])
 
-    def weighted_rows(self, balanced: bool, held_out: int | None = None) -> DataFrame:
+    def weighted_rows(self, balanced: bool, used: Folds = None) -> DataFrame:
         """The rows with their class `weight`."""
-        by_label = double_array(self.class_weights(balanced, held_out).max(axis=0))
-        rows = self.rows if held_out is None else self.rows.where(F.col("fold") != held_out)
+        by_label = double_array(self.class_weights(balanced, used).max(axis=0))
+        rows = self.rows if used is None else self.rows.where(F.col("fold").isin(*used))
         return rows.withColumn("weight", by_label[F.col("label")])
 
 
-def _partition_count(n_rows: int) -> int:
-    """Few tasks for few rows, since fitting runs many short jobs; never very large tasks."""
-    return math.ceil(max(math.sqrt(n_rows / _ROWS_WORTH_A_TASK), n_rows / _MAX_ROWS_PER_PARTITION))
-
-
-@contextmanager
-def training_set(
-    matrix: Matrix, folds: int | None = None, seed: int = DEFAULT_SEED
-) -> Iterator[TrainingSet]:
-    """Prepare a matrix for fitting, with stratified folds if asked; the cache ends with the block.
-
-    The layout follows from the rows' ids and number alone. Random draws and floating-point sums
-    therefore repeat whatever the input's order or the cluster's size, and a partition lost with
-    its executor is rebuilt exactly.
-    """
+def _count_rows(rows: DataFrame) -> int:
     label = F.col("label")
-    n_rows, n_ham, n_spam = matrix.rows.agg(
-        F.count("*"), F.count_if(label == 0), F.count_if(label == 1)
-    ).first()
+    counts = rows.agg(F.count("*"), F.count_if(label == 0), F.count_if(label == 1))
+    n_rows, n_ham, n_spam = counts.first()
     if not n_ham or not n_spam:
         raise DataError(f"training needs both classes, but has {n_ham} ham and {n_spam} spam rows")
     if n_ham + n_spam != n_rows:
         raise DataError("every training label must be 0 or 1")
+    return n_rows
 
-    rows = matrix.rows.select("row_id", "label", "features")
-    rows = with_folds(rows, "label", folds, seed) if folds else rows.withColumn("fold", F.lit(0))
-    partitions = _partition_count(n_rows)
-    rows = rows.repartition(partitions, "row_id").sortWithinPartitions("row_id").persist()
+
+@contextmanager
+def _cached(rows: DataFrame, n_rows: int, width: int, folds: int) -> Iterator[TrainingSet]:
+    """The layout follows from the rows' ids and number alone.
+
+    Random draws and floating-point sums therefore repeat whatever the input's order or the
+    cluster's size. Few rows get few partitions, because fitting runs many short jobs. A cached
+    partition that is lost with its executor is read again from a checkpoint.
+    """
+    wanted = max(math.sqrt(n_rows / _ROWS_WORTH_A_TASK), n_rows / _MAX_ROWS_PER_PARTITION)
+    partitions = math.ceil(wanted)
+    rows = rows.select("row_id", "label", "fold", "features").repartition(partitions, "row_id")
+    rows = checkpoint(rows.sortWithinPartitions("row_id", "fold")).persist()
     try:
-        summaries = summarize_groups(Matrix(rows, matrix.width), ["fold", "label"])
-        yield TrainingSet(rows, matrix.width, folds or 1, partitions, summaries)
+        summaries = summarize_groups(Matrix(rows, width), ["fold", "label"])
+        yield TrainingSet(rows, width, folds, partitions, summaries)
     finally:
         rows.unpersist()
+
+
+def training_set(
+    matrix: Matrix, folds: int | None = None, seed: int = DEFAULT_SEED
+) -> AbstractContextManager[TrainingSet]:
+    """Prepare a matrix for fitting, in stratified folds if asked; the cache ends with the block."""
+    rows, n_rows = matrix.rows, _count_rows(matrix.rows)
+    rows = with_folds(rows, "label", folds, seed) if folds else rows.withColumn("fold", F.lit(0))
+    return _cached(rows, n_rows, matrix.width, folds or 1)
+
+
+def stacked_training_set(matrices: Sequence[Matrix]) -> AbstractContextManager[TrainingSet]:
+    """Prepare unrelated matrices, one fold each, so that their models can share passes."""
+    parts = [matrix.rows.withColumn("fold", F.lit(fold)) for fold, matrix in enumerate(matrices)]
+    rows = reduce(DataFrame.unionByName, parts)
+    return _cached(rows, _count_rows(rows), max(each.width for each in matrices), len(matrices))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsieve.errors import DataError
@@ -27,6 +27,10 @@ class Matrix:
     rows: DataFrame
     width: int
 
+    def where(self, condition: Column) -> "Matrix":
+        """The rows that meet a condition."""
+        return Matrix(self.rows.where(condition), self.width)
+
 
 @dataclass(frozen=True, eq=False)
 class FeatureSummary:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamsieve.concurrency import map_concurrently
-from hamsieve.models.logistic import fit_logistic
+from hamsieve.models.logistic import fit_logistic_per_fold
 from hamsieve.models.settings import LogisticSettings
-from hamsieve.models.training_set import training_set
+from hamsieve.models.training_set import stacked_training_set
 from hamsieve.operators.featurizer import Featurizer
 from hamsieve.operators.matrix import Matrix
 from hamsieve.operators.metrics import confusion_counts, with_binary_metrics
@@ -36,21 +36,25 @@ def cross_validate_texts(
     settings: LogisticSettings = LogisticSettings(),
     folds: int = DEFAULT_FOLDS,
 ) -> DataFrame:
-    """Score every processed, labelled message with a logistic model that has seen none of its fold.
+    """Score every processed, labelled message with a model that has seen nothing of its fold.
 
     The scores are stored and returned; each fold's spam F1 is reported in `f1.json`.
     """
     rows = with_folds(messages, "label", folds)
-    featurizers = featurizer.fit_without_each_fold(rows, folds)
-
-    def score_fold(fold: int) -> DataFrame:
-        fitted, is_held_out = featurizers[fold], F.col("fold") == fold
-        with training_set(Matrix(fitted.transform(rows.where(~is_held_out)), fitted.width)) as seen:
-            model = fit_logistic(seen, settings)
-        scored = model.transform(fitted.transform(rows.where(is_held_out)))
-        return scored.select("row_id", "label", "fold", "score", "prediction")
-
-    parts = map_concurrently(messages.sparkSession, score_fold, range(folds))
+    versions = map_concurrently(
+        messages.sparkSession,
+        lambda fitted: Matrix(fitted.transform(rows), fitted.width),
+        featurizer.fit_without_each_fold(rows, folds),
+    )
+    seen = [version.where(F.col("fold") != fold) for fold, version in enumerate(versions)]
+    with stacked_training_set(seen) as training:
+        models = fit_logistic_per_fold(training, settings)
+    parts = [
+        models[fold]
+        .transform(version.rows.where(F.col("fold") == fold))
+        .select("row_id", "label", "fold", "score", "prediction")
+        for fold, version in enumerate(versions)
+    ]
     scores = write_table(reduce(DataFrame.union, parts), f"{folder}/scores")
     _report(scores, f"{folder}/f1.json")
     return scores
