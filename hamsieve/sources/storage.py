@@ -83,16 +83,28 @@ def publish_json(spark: SparkSession, path: str, document: Any) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """`path`, `modificationTime` and `length` of every data file at or below `path`."""
+def _files(spark: SparkSession, path: str) -> DataFrame:
     if last_match(spark, path) is None:
         raise MissingInputError(f"{path} does not exist")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(F.col("_metadata.file_path").alias("path"), "modificationTime", "length")
+    return files.drop("content")
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Spark's own listing of the files at `path`, sorted and spelled as in `_metadata.file_path`.
+
+    Unlike a scan, it includes files of no bytes.
+    """
+    return sorted(uri.replace(":///", ":/", 1) for uri in _files(spark, path).inputFiles())
+
+
+def largest_file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of the largest file at `path`."""
+    return _files(spark, path).agg(F.max("length")).first()[0] or 0
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of the files at `path`; their content is not read."""
-    files = list_files(spark, path)
+    files = _files(spark, path)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
     return f"{count}:{digest}"
