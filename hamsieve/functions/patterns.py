@@ -1,7 +1,9 @@
 """Flags on raw messages: wording typical of spam or chat, and noise that cleaning must handle."""
 
+import operator
+import re
 from collections.abc import Mapping
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,13 +28,25 @@ SPAM_PATTERNS = {
 
 _END_OF_DIGIT_PLANES = 0x20000
 
+# A pattern that only lists phrases, with or without word boundaries around them.
+_PHRASE = r"(?:[a-z ]|\\\.){3,}"
+_LIST_OF_PHRASES = re.compile(rf"(?:\\b\()?({_PHRASE}(?:\|{_PHRASE})*)(?:\)\\b)?")
+
 
 def matches(text: Column, pattern: str) -> Column:
-    """Whether the pattern occurs, by Unicode rules; ASCII texts take a cheaper equivalent."""
+    """Whether the pattern occurs, by Unicode rules.
+
+    ASCII texts take a cheaper equivalent, and a text without any of a pattern's phrases is ruled
+    out by substring searches, which are several times faster than the regex.
+    """
     narrow, wide = ascii_regex(pattern), unicode_regex(pattern)
-    if narrow == wide:
-        return text.rlike(wide)
-    return F.when(is_ascii(text), text.rlike(narrow)).otherwise(text.rlike(wide))
+    found = text.rlike(wide)
+    if narrow != wide:
+        found = F.when(is_ascii(text), text.rlike(narrow)).otherwise(found)
+    if listed := _LIST_OF_PHRASES.fullmatch(pattern):
+        phrases = listed[1].replace("\\", "").split("|")
+        return reduce(operator.or_, map(text.contains, phrases)) & found
+    return found
 
 
 def pattern_flags(

@@ -2,9 +2,13 @@
 
 The customary refinements are included: very short and irregular words are left alone, `ties`
 keeps its `e`, and a final `y` only changes after a consonant. Each Arrow batch is dictionary
-encoded first, so a word is stemmed once per batch and no text is shuffled.
+encoded and each task remembers its recent stems, so few words are stemmed twice and no text is
+shuffled.
 """
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
@@ -34,6 +38,11 @@ FINAL_SUFFIXES = (
     "ism", "ate", "iti", "ous", "ive", "ize",
 )
 
+# A word with none of these endings passes every step unchanged.
+_ENDINGS = ("s", "ed", "ing", "y", "e", "ll", *DOUBLE_SUFFIXES, *DERIVING_SUFFIXES, *FINAL_SUFFIXES)
+
+_REMEMBERED_STEMS = 200_000
+
 
 def _shape(word: str) -> str:
     """One `v` per vowel and one `c` per other character; `y` is a vowel after a consonant."""
@@ -128,7 +137,7 @@ _STEPS = (
 
 def stem_word(word: str) -> str:
     """The stem of one word. Only lower-case suffixes are known, so placeholders stay whole."""
-    if len(word) <= 2 or word in IRREGULAR:
+    if len(word) <= 2 or word in IRREGULAR or not word.endswith(_ENDINGS):
         return IRREGULAR.get(word, word)
     for step in _STEPS:
         word = step(word)
@@ -136,10 +145,12 @@ def stem_word(word: str) -> str:
 
 
 @F.arrow_udf(StringType())
-def stem_text(texts: pa.Array) -> pa.Array:
+def stem_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Stem every word of a text whose words are separated by single spaces."""
-    words = pc.split_pattern(texts.cast(pa.string()), " ")
-    encoded = words.flatten().dictionary_encode()
-    stems = pa.array([stem_word(word) for word in encoded.dictionary.to_pylist()], pa.string())
-    stemmed = pa.ListArray.from_arrays(words.offsets, stems.take(encoded.indices))
-    return pc.if_else(texts.is_valid(), pc.binary_join(stemmed, " "), None)
+    stem = lru_cache(_REMEMBERED_STEMS)(stem_word)
+    for texts in batches:
+        words = pc.split_pattern(texts.cast(pa.string()), " ")
+        encoded = words.flatten().dictionary_encode()
+        stems = pa.array(map(stem, encoded.dictionary.to_numpy(zero_copy_only=False)), pa.string())
+        stemmed = pa.ListArray.from_arrays(words.offsets, stems.take(encoded.indices))
+        yield pc.if_else(texts.is_valid(), pc.binary_join(stemmed, " "), None)

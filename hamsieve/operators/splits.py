@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping
 from fractions import Fraction
 from itertools import accumulate
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +28,14 @@ DEFAULT_FOLDS = 5
 _BITS_PER_SCAN = 10
 _MAX_HISTOGRAM_ROWS = 1_000_000
 
-Ranks = Mapping[str, list[int]]
+Sizes = Mapping[Any, int]
+Ranks = Mapping[Any, list[int]]
 
 
 class _Search(NamedTuple):
     """Where a cut is known to lie: after `rank` of the stratum's lots that start with `prefix`."""
 
-    stratum: str
+    stratum: Any
     prefix: int | None
     rank: int
 
@@ -44,11 +45,6 @@ def lot(key: str, seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
 
 
-def _stratum(column: str | None) -> Column:
-    """A non-null name for the row's class; rows without a class form a stratum of their own."""
-    return F.to_json(F.array(column)) if column else F.lit("")
-
-
 def _histograms(lots: DataFrame, shift: int, parent: Column) -> dict[tuple, list[tuple[int, int]]]:
     """Per stratum and parent prefix, the longer prefixes in ascending order with their counts."""
     counts = lots.groupBy("stratum", parent, F.shiftright("lot", shift)).count()
@@ -69,7 +65,7 @@ def _narrow(search: _Search, histogram: list[tuple[int, int]]) -> _Search:
     raise DataError("the rows changed while they were being split")
 
 
-def _find_cuts(lots: DataFrame, ranks_for: Callable[[dict[str, int]], Ranks]) -> Ranks:
+def _find_cuts(lots: DataFrame, ranks_for: Callable[[Sizes], Ranks]) -> Ranks:
     """Per stratum, the values below which exactly the wanted numbers of lots lie.
 
     `ranks_for` turns the sizes of the strata into those numbers. A number that takes in the
@@ -80,7 +76,7 @@ def _find_cuts(lots: DataFrame, ranks_for: Callable[[dict[str, int]], Ranks]) ->
     sizes = {name: sum(count for _, count in bars) for (name, _), bars in histograms.items()}
     searches = [
         _Search(name, None, rank)
-        for name, ranks in ranks_for(dict(sorted(sizes.items()))).items()
+        for name, ranks in ranks_for(dict(sorted(sizes.items(), key=repr))).items()
         for rank in ranks
         if rank < sizes[name]
     ]
@@ -102,25 +98,19 @@ def _find_cuts(lots: DataFrame, ranks_for: Callable[[dict[str, int]], Ranks]) ->
 
 
 def _segment(
-    rows: DataFrame,
-    drawn: Column,
-    stratify_by: str | None,
-    ranks_for: Callable[[dict[str, int]], Ranks],
+    rows: DataFrame, drawn: Column, stratify_by: str | None, ranks_for: Callable[[Sizes], Ranks]
 ) -> Column:
-    """How many of its stratum's cuts lie at or below the row's lot."""
-    stratum = _stratum(stratify_by)
+    """How many of its stratum's cuts lie at or below the row's lot. Null is a stratum too."""
+    stratum = F.col(stratify_by) if stratify_by else F.lit(None)
     cuts = _find_cuts(rows.select(stratum.alias("stratum"), drawn.alias("lot")), ranks_for)
-    if not cuts:
-        return F.lit(0)
-    by_stratum = F.map_from_arrays(
-        F.lit(list(cuts)),
-        F.array(*(F.lit(values).cast("array<bigint>") for values in cuts.values())),
-    )
-    passed = F.filter(F.try_element_at(by_stratum, stratum), lambda cut: cut <= drawn)
-    return F.zeroifnull(F.array_size(passed))
+    segment = F.when(F.lit(False), 0)
+    for name, values in cuts.items():
+        passed = sum((drawn >= cut).cast("int") for cut in values)
+        segment = segment.when(stratum.eqNullSafe(name), passed)
+    return segment.otherwise(0)
 
 
-def _test_quotas(sizes: dict[str, int], test_share: float) -> Ranks:
+def _test_quotas(sizes: Sizes, test_share: float) -> Ranks:
     """Share out ceil(n * test_share) rows among the strata by largest remainder."""
     total = sum(sizes.values())
     wanted = math.ceil(total * Fraction(str(test_share)))
@@ -130,7 +120,7 @@ def _test_quotas(sizes: dict[str, int], test_share: float) -> Ranks:
     return {name: [math.floor(share) + (name in rounded_up)] for name, share in exact.items()}
 
 
-def _fold_ends(sizes: dict[str, int], folds: int) -> Ranks:
+def _fold_ends(sizes: Sizes, folds: int) -> Ranks:
     """Deal the strata out like one deck of cards, so that the totals stay level too."""
     ends, dealt = {}, 0
     for name, size in sizes.items():

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hamsieve.errors import DataError
-from hamsieve.models import shared_passes
+from hamsieve.models import blocks
 from hamsieve.models.forest import fit_forest, with_forest_scores
 from hamsieve.models.logistic import cross_validate_logistic, fit_unscaled_logistic
 from hamsieve.models.search import grid_search
@@ -103,7 +103,7 @@ def test_shared_passes_solve_every_candidate_and_hold_out_each_fold(tables, trai
 def test_summing_through_a_tree_changes_nothing(training, monkeypatch):
     settings = LogisticSettings(max_iter=3)
     direct = fit_unscaled_logistic(training, settings)
-    monkeypatch.setattr(shared_passes, "_FAN_IN", 2)
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
     scattered = replace(training, rows=training.rows.repartition(6, "fold"), partitions=6)
     assert fit_unscaled_logistic(scattered, settings).coefficients == pytest.approx(direct.coefficients)
 
