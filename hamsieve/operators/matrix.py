@@ -133,7 +133,7 @@ class Scaler:
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
         """The scaler that `to_table` listed."""
-        rows = sorted(collect_bounded(table.select("idx", "divisor"), _MAX_SUMMARY_ROWS, "divisors"))
+        rows = collect_bounded(table.orderBy("idx"), _MAX_SUMMARY_ROWS, "divisors")
         return cls(np.array([row.divisor for row in rows]))
 
     def to_table(self, spark: SparkSession) -> DataFrame:

@@ -41,7 +41,8 @@ def with_binary_metrics(counts: DataFrame) -> DataFrame:
     """Add `n` and the `BINARY_METRICS` to confusion counts; a zero denominator gives 0."""
     tp, fp, fn, tn = map(F.col, OUTCOMES)
     n = tp + fp + fn + tn
-    return counts.withColumns({"n": n, "accuracy": ratio(tp + tn, n), **_class_measures(tp, fp, fn)})
+    measures = _class_measures(tp, fp, fn)
+    return counts.withColumns({"n": n, "accuracy": ratio(tp + tn, n), **measures})
 
 
 def confusion_matrix(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -91,6 +91,15 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return numbered.select(*rows.columns, name)
 
 
+def first_rows(rows: DataFrame, order: Column | str, count: int) -> DataFrame:
+    """The first `count` rows, found with one small heap per task.
+
+    They are checkpointed because Spark would move later steps in front of the limit, and then
+    fall back on sorting the whole table.
+    """
+    return checkpoint(rows.orderBy(order).limit(count))
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows with their `place` from 1. Each task keeps a heap of that size."""
     best = rows.orderBy(*order).limit(count)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hamsieve.errors import ConfigError, DataError
 from hamsieve.operators.checks import collect_bounded
+from hamsieve.operators.ordering import first_rows
 from hamsieve.sources.schemas import TEST, TRAIN
 
 DEFAULT_SEED = 42
@@ -168,4 +169,4 @@ def sample_rows(
     rows: DataFrame, count: int, seed: int = DEFAULT_SEED, key: str = "row_id"
 ) -> DataFrame:
     """`count` different rows, each drawn with the same chance; all rows if there are fewer."""
-    return rows.orderBy(lot(key, seed, "sample")).limit(count)
+    return first_rows(rows, lot(key, seed, "sample"), count)

@@ -1,5 +1,10 @@
-"""Counting terms, choosing a vocabulary and weighting messages by TF-IDF."""
+"""Counting terms, choosing a vocabulary and weighting messages by TF-IDF.
 
+Computed arrays are exploded with the `_outer` functions throughout. For the plain ones, Spark adds
+a filter for empty arrays and pushes it down, which computes every array a second time.
+"""
+
+import math
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -19,6 +24,10 @@ DEFAULT_NGRAM_RANGE = (1, 2)
 # A vocabulary travels to every executor, so its size is limited.
 MAX_VOCABULARY_SIZE = 262_144
 
+# No real term is empty. Statistics count this one once in every message, so the number of messages
+# comes out of the same pass, is stored in the same table and adds up in the same way.
+EVERY_MESSAGE = ""
+
 
 def explode_terms(
     rows: DataFrame, words: Column, ngram_range: tuple[int, int], *keep: str
@@ -69,17 +78,28 @@ def term_frequencies(
 def term_statistics(
     rows: DataFrame, words: Column, ngram_range: tuple[int, int], *keys: str
 ) -> DataFrame:
-    """Per `term` and any `keys`: its occurrences (`total_count`) and its rows (`doc_freq`)."""
+    """Per `term` and any `keys`: its occurrences (`total_count`) and its rows (`doc_freq`).
+
+    The result includes `EVERY_MESSAGE`. A term counts towards `doc_freq` where it first appears
+    among its message's sorted terms, so one pre-aggregated shuffle gives both numbers.
+    """
+    terms = F.sort_array(F.array_append(terms_of(F.col("_words"), ngram_range), EVERY_MESSAGE))
+    is_first = ~F.col("term").eqNullSafe(F.get("_terms", F.col("_at") - 1))
     return (
-        term_frequencies(rows, words, ngram_range, *keys)
+        rows.select(*keys, words.alias("_words"))
+        .select(*keys, terms.alias("_terms"))
+        .select("*", F.posexplode_outer("_terms").alias("_at", "term"))
         .groupBy(*keys, "term")
-        .agg(F.sum("tf").alias("total_count"), F.count("*").alias("doc_freq"))
+        .agg(F.count("*").alias("total_count"), F.count_if(is_first).alias("doc_freq"))
     )
 
 
-def smooth_idf(doc_freq: Column, n_documents: int) -> Column:
-    """The inverse document frequency, as if one more document held every term."""
-    return F.log((1 + n_documents) / (1 + doc_freq)) + 1
+def with_idf(statistics: DataFrame) -> DataFrame:
+    """Add `idf` to the real terms of `term_statistics`, as if one more message held them all."""
+    counted = statistics.where(F.col("term") == EVERY_MESSAGE).first()
+    n_messages = counted.doc_freq if counted else 0
+    terms = statistics.where(F.col("term") != EVERY_MESSAGE)
+    return terms.withColumn("idf", F.log((1 + n_messages) / (1 + F.col("doc_freq"))) + 1)
 
 
 class Term(NamedTuple):
@@ -109,26 +129,25 @@ class Vocabulary:
         """Choose the `size` most frequent terms; ties go to the first in code point order."""
         if not 1 <= ngram_range[0] <= ngram_range[1]:
             raise ConfigError(f"not a range of words per term: {ngram_range!r}")
-        statistics = term_statistics(rows, words, ngram_range)
-        return cls.from_statistics(statistics, rows.count(), size, ngram_range)
+        return cls.from_statistics(term_statistics(rows, words, ngram_range), size, ngram_range)
 
     @classmethod
     def from_statistics(
         cls,
         statistics: DataFrame,
-        n_documents: int,
         size: int = DEFAULT_VOCABULARY_SIZE,
         ngram_range: tuple[int, int] = DEFAULT_NGRAM_RANGE,
     ) -> "Vocabulary":
         """Choose from `term_statistics` that were counted earlier, without reading any text."""
         if not 1 <= size <= MAX_VOCABULARY_SIZE:
             raise ConfigError(f"a vocabulary holds 1 to {MAX_VOCABULARY_SIZE:,} terms: {size!r}")
-        chosen = (
-            statistics.orderBy(F.desc("total_count"), "term")
-            .limit(size)
-            .select("term", "total_count", "doc_freq", smooth_idf(F.col("doc_freq"), n_documents))
+        order = (F.col("term") != EVERY_MESSAGE, F.desc("total_count"), "term")
+        chosen = statistics.orderBy(*order).select("term", "total_count", "doc_freq").take(size + 1)
+        entries = (
+            Term(*row, idf=math.log((1 + chosen[0].doc_freq) / (1 + row.doc_freq)) + 1)
+            for row in chosen[1:]
         )
-        return cls(tuple(sorted(Term(*row) for row in chosen.collect())), tuple(ngram_range))
+        return cls(tuple(sorted(entries)), tuple(ngram_range))
 
     @property
     def terms(self) -> list[str]:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hamsieve.concurrency import map_concurrently, run_concurrently
 from hamsieve.operators import frequencies, lengths
-from hamsieve.operators.quality import LENIENT_NULL_PCT
+from hamsieve.operators.csv_exports import EXPORT_COLUMNS
+from hamsieve.operators.quality import LENIENT_NULL_PCT, drop_null_heavy
 from hamsieve.operators.splits import sample_rows
-from hamsieve.plans.ingestion import usable_columns
+from hamsieve.plans.ingestion import report_null_shares
 from hamsieve.sources.schemas import CLASSES
 from hamsieve.sources.scratch import checkpoint
 from hamsieve.sources.tables import spread, write_table
@@ -41,7 +42,7 @@ def _overview(message_counts: DataFrame, reports: dict[str, DataFrame]) -> DataF
             F.count("message").alias("n_distinct"),
             _most_frequent("message", "n"),
         ),
-        reports["length_summary"].select("label", "mean_length", F.col("q50").alias("median_length")),
+        reports["length_summary"].withColumnRenamed("q50", "median_length"),
         reports["top_words"].groupBy("label").agg(_most_frequent("word", "n")),
         reports["pattern_rates_by_class"].groupBy("label").agg(_most_frequent("pattern", "pct")),
         marks.groupBy("label").agg(_most_frequent("mark", "n")),
@@ -62,7 +63,11 @@ def write_pattern_rates(messages: DataFrame, folder: str) -> dict[str, DataFrame
 def explore(export: DataFrame, stop_words: frozenset[str], folder: str) -> DataFrame:
     """Write every report table and return the stored overview, one row each for ham and spam."""
     spark = export.sparkSession
-    messages = frequencies.lowered_messages(spread(usable_columns(export, LENIENT_NULL_PCT, folder)))
+    profile = report_null_shares(export, LENIENT_NULL_PCT, folder)
+    # Class and text are explored however sparse they are; refusing such an export is for ingestion.
+    optional = [row for row in profile if row.column_name not in EXPORT_COLUMNS]
+    usable = drop_null_heavy(export, optional, LENIENT_NULL_PCT)
+    messages = frequencies.lowered_messages(spread(usable))
     length_counts, message_counts, reports = run_concurrently(
         spark,
         lambda: lengths.length_counts(messages),

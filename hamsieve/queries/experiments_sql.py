@@ -67,3 +67,10 @@ LEFT JOIN ({ROC_AUC}) USING (run_id, model)
 LEFT JOIN ({AVERAGE_PRECISION}) USING (run_id, model)
 LEFT JOIN ({GRID_BEST}) USING (run_id, model)
 """
+
+METRICS_LONG = f"""
+SELECT run_id, model, if(metric IN ('best_cv_score', 'cv_gap'), 'training', 'testing') AS phase,
+       metric, value
+FROM (UNPIVOT ({EVALUATION_SUMMARY}) ON COLUMNS(* EXCLUDE (run_id, model, best_params))
+      INTO NAME metric VALUE value)
+"""

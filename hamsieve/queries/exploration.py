@@ -55,6 +55,12 @@ def pattern_rates(spark: SparkSession, data_dir: str, output: str | None = None)
     return write_pattern_rates(lowered_export(spark, data_dir), folder)["pattern_rates"]
 
 
+def pattern_rates_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pattern rates with one row per pattern and class, as a grouped bar chart takes them."""
+    rates = frequencies.pattern_rates(lowered_export(spark, data_dir))
+    return frequencies.pattern_rates_by_class(rates)
+
+
 def punctuation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how often each punctuation mark occurs in spam and in ham."""
     return frequencies.punctuation_counts(lowered_export(spark, data_dir))

@@ -100,6 +100,11 @@ LEFT JOIN ({pattern_matches(_CLASSIFIED)}) USING (pattern)
 GROUP BY pattern
 """
 
+PATTERN_RATES_LONG = f"""
+SELECT pattern, unnest(['ham', 'spam']) AS label, unnest([ham_pct, spam_pct]) AS pct, ratio
+FROM ({PATTERN_RATES})
+"""
+
 _MARKS = f"""
 SELECT label, unnest(regexp_extract_all(message, '[[:punct:]]')) AS mark FROM ({_CLASSIFIED})"""
 

@@ -78,11 +78,19 @@ def vocabulary_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_vocabularies(spark, *both)
 
 
+def _featurizer(spark: SparkSession, data_dir: str) -> Featurizer:
+    return Featurizer(stop_words(spark, data_dir), learned=_vocabulary(spark, data_dir, TRAIN))
+
+
+def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each position of the feature matrix stands for."""
+    return _featurizer(spark, data_dir).names_table(spark)
+
+
 def dense_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of the feature matrix in full, every position with its name."""
-    train = in_set(text_table(spark, data_dir, "sms_prepared"), TRAIN)
-    featurizer = Featurizer(stop_words(spark, data_dir)).fit(train)
-    return preview_features(read_table(spark, data_dir, "sms_prepared"), featurizer)
+    prepared = read_table(spark, data_dir, "sms_prepared")
+    return preview_features(prepared, _featurizer(spark, data_dir))
 
 
 def _scaled_cells(

@@ -53,6 +53,16 @@ TERM_STATISTICS = _term_statistics(_TRAIN_WORDS)
 
 TFIDF_VOCABULARY = _vocabulary(_TRAIN_WORDS)
 
+FEATURE_NAMES = f"""
+WITH terms AS ({TFIDF_VOCABULARY})
+SELECT idx, 'tfidf' AS kind, term AS feature_name FROM terms
+UNION ALL
+SELECT ((SELECT count(*) FROM terms) + unnest(range(12)))::INT, 'engineered', unnest([
+    'char_count', 'word_count', 'avg_word_length', 'count_phonenum', 'count_url', 'count_email',
+    'count_currency', 'count_number', 'stopword_ratio', 'unique_word_ratio', 'has_exclamation',
+    'all_caps_ratio'])
+"""
+
 TFIDF_WEIGHTS = _weights(sql.prepared_words(), TFIDF_VOCABULARY)
 
 EXPLORATORY_TFIDF = rf"""

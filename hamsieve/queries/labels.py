@@ -19,9 +19,15 @@ def encode_labels(spark: SparkSession, data_dir: str, output: str | None = None)
     return apply_label_map(rows, label_map, "class_name", "label")
 
 
+def label_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which code stands for which class of the export."""
+    return learn_label_map(read_table(spark, data_dir, "sms_raw"), "v1")
+
+
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed's messages, which mostly lack a class, into train and test sets."""
-    return with_split(checkpoint(read_table(spark, data_dir, "sms_feed").select("row_id").distinct()))
+    messages = read_table(spark, data_dir, "sms_feed").select("row_id").distinct()
+    return with_split(checkpoint(messages))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

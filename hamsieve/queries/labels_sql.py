@@ -2,10 +2,12 @@
 
 ENCODE_LABELS = """
 SELECT row_id, v1 AS class_name,
-       CASE WHEN v1 IS NOT NULL THEN dense_rank() OVER (ORDER BY v1 NULLS LAST) - 1 END::INT AS label
+       if(v1 IS NULL, NULL, dense_rank() OVER (ORDER BY v1 NULLS LAST) - 1)::INT AS label
 FROM sms_raw
 """
 
+LABEL_MAP = f"SELECT DISTINCT class_name, label FROM ({ENCODE_LABELS}) WHERE label IS NOT NULL"
+
 CLASS_WEIGHTS = """
 SELECT row_id, label,
        count(*) OVER () / (count(DISTINCT label) OVER () * count(*) OVER (PARTITION BY label))

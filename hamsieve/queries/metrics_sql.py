@@ -101,7 +101,8 @@ SELECT run_id, model, 0, NULL, 0 / nullif(n_ham, 0), 0 / nullif(n_spam, 0) FROM
 
 MISCLASSIFIED_WORDS = f"""
 SELECT model, error_kind,
-       row_number() OVER (PARTITION BY model, error_kind ORDER BY count(*) DESC, word)::INT AS place,
+       row_number() OVER (PARTITION BY model, error_kind ORDER BY count(*) DESC, word)::INT
+           AS place,
        word, count(*) AS n_errors
 FROM (SELECT model, ['false_positive', 'false_negative'][label + 1] AS error_kind,
              unnest(list_distinct({sql.words("processed_text")})) AS word

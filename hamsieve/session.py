@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even when an aggregation on the same key follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column operation takes milliseconds each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every delivery they have seen, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

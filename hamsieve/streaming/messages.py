@@ -50,7 +50,10 @@ def start_upserting(
         renamed = rows.withColumnsRenamed(EXPORT_COLUMNS)
         return renamed.select("row_id", "target", "message", "delivery_id", "sent_at")
 
-    undelivered = {"delivery_id": F.lit(None).cast("bigint"), "sent_at": F.lit(None).cast("timestamp")}
+    undelivered = {
+        "delivery_id": F.lit(None).cast("bigint"),
+        "sent_at": F.lit(None).cast("timestamp"),
+    }
     table = message_table(feed.sparkSession, folder)
     table.create(as_versions(export.withColumns(undelivered)))
     return start_merging(as_versions(feed), table, folder, interval)

@@ -7,7 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from hamsieve.functions.patterns import SPAM_PATTERNS, pattern_flags
 from hamsieve.functions.tokens import split_words
 from hamsieve.operators.metrics import confusion_counts, with_binary_metrics
-from hamsieve.operators.terms import DEFAULT_NGRAM_RANGE, smooth_idf, term_statistics
+from hamsieve.operators.terms import (
+    DEFAULT_NGRAM_RANGE,
+    DEFAULT_VOCABULARY_SIZE,
+    Vocabulary,
+    term_statistics,
+    with_idf,
+)
 from hamsieve.sources.merged_table import MergedTable, add_up, keep_latest
 from hamsieve.sources.schemas import TRAIN
 from hamsieve.streaming.connectors import start_merging
@@ -15,10 +21,6 @@ from hamsieve.tracking.predictions import MODEL_KEYS, logged_predictions
 
 _SECONDS_PER_DAY = 86_400
 
-# No term is empty, so this row can carry the number of messages. It then changes in the same
-# write as the terms, and the two never disagree.
-_ALL_MESSAGES = ""
-
 
 def _daily_table(spark: SparkSession, folder: str) -> MergedTable:
     """A day's count only grows, so its highest count marks its latest row."""
@@ -71,8 +73,7 @@ def start_term_statistics(
     """
 
     def counts_of(batch: DataFrame) -> DataFrame:
-        terms = term_statistics(batch, split_words("processed_text"), ngram_range)
-        return terms.union(batch.agg(F.lit(_ALL_MESSAGES), F.count("*"), F.count("*")))
+        return term_statistics(batch, split_words("processed_text"), ngram_range)
 
     training = processed.where(F.col("split_name") == TRAIN).select("processed_text")
     table = _term_table(processed.sparkSession, folder)
@@ -81,10 +82,17 @@ def start_term_statistics(
 
 def read_term_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Per `term`: `total_count`, `doc_freq` and its `idf` over the messages so far."""
-    counts = _term_table(spark, folder).read()
-    n_messages = counts.where(F.col("term") == _ALL_MESSAGES).first().doc_freq
-    terms = counts.where(F.col("term") != _ALL_MESSAGES)
-    return terms.withColumn("idf", smooth_idf(F.col("doc_freq"), n_messages))
+    return with_idf(_term_table(spark, folder).read())
+
+
+def refresh_vocabulary(
+    spark: SparkSession,
+    folder: str,
+    size: int = DEFAULT_VOCABULARY_SIZE,
+    ngram_range: tuple[int, int] = DEFAULT_NGRAM_RANGE,
+) -> Vocabulary:
+    """The vocabulary of all training messages so far, without reading any of them again."""
+    return Vocabulary.from_statistics(_term_table(spark, folder).read(), size, ngram_range)
 
 
 def _metrics_table(spark: SparkSession, folder: str) -> MergedTable:

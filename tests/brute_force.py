@@ -75,7 +75,8 @@ def leaves(value, pointer=""):
         return [(pointer, *typed(value, "empty"))]
     escapes = str.maketrans({"~": "~0", "/": "~1"})
     keys = value if isinstance(value, dict) else range(len(value))
-    return [leaf for k in keys for leaf in leaves(value[k], f"{pointer}/{str(k).translate(escapes)}")]
+    children = (leaves(value[key], f"{pointer}/{str(key).translate(escapes)}") for key in keys)
+    return list(itertools.chain(*children))
 
 
 def grid_rows(grid):

@@ -6,6 +6,7 @@ characters and the damaged files.
 
 import json
 from datetime import UTC, datetime
+from itertools import product
 from math import inf, nan
 
 FIRST_ID = 9_000_000_000_000
@@ -88,10 +89,14 @@ PARAMETER_FILES = [
     '{"model_training": {"svm": {"fixed_params": {}}, "svm": {"fixed_params": {"C": 1}}}}',
     '{"deep": ' + "[" * 150 + "1e3" + "]" * 150 + "}",
     _training(SVM={}, grid_search=1, logistic=None, svm={"fixed_params": ["C", "kernel"]}),
-    _training(svm={"fixed_params": {"C": None, "kernel": 1, "class_weight": 1, "random_state": "1"}}),
+    _training(
+        svm={"fixed_params": {"C": None, "kernel": 1, "class_weight": 1, "random_state": "1"}}
+    ),
     _training(svm={"fixed_params": {"C": 1, "kernel": 1, "class_weight": "", "random_state": 1.5}}),
     _training(svm={"param_grid": {"b": [1, 1, 2.5e-7, "None", None, True], "B": [[1], {}, "3"]}}),
-    _training(svm={"param_grid": {"a": [1], "b": 2}}, logistic={"param_grid": {"a": [1], "b": "[1]"}}),
+    _training(
+        svm={"param_grid": {"a": [1], "b": 2}}, logistic={"param_grid": {"a": [1], "b": "[1]"}}
+    ),
     _training(svm={"param_grid": {"a": list(range(50)), "b": list(range(30))}}),
 ]
 
@@ -122,12 +127,15 @@ ODD_ROWS = {
     ],
     "sms_csv_files": [(FIRST_ID + at, "odd.csv", text) for at, text in enumerate(CSV_FILES)],
     "sms_feed": [
-        *((FIRST_ID + at, FIRST_ID + at // 3, None, t, MIDNIGHT, NOON) for at, t in enumerate(TEXTS)),
+        *(
+            (FIRST_ID + at, FIRST_ID + at // 3, None, text, MIDNIGHT, NOON)
+            for at, text in enumerate(TEXTS)
+        ),
         *[(-1, -1, "spam", "no time", None, NOON)] * 3,
     ],
     "sms_prepared": [
         (FIRST_ID + at, name, at % 2, text, text)
-        for at, (name, text) in enumerate((n, t) for n in ("train", "a b/c") for t in PREPARED_TEXTS)
+        for at, (name, text) in enumerate(product(("train", "a b/c"), PREPARED_TEXTS))
     ],
     "feature_rows": [
         (FIRST_ID, "train", 0, []),
@@ -147,8 +155,14 @@ ODD_ROWS = {
         for at, row in [*enumerate(rows), (0, rows[0])]
     ],
     "metric_log": [
-        *((FIRST_ID + at, FIRST_ID + at, "svm/f1", 0, v, NOON) for at, v in enumerate(METRIC_VALUES)),
-        *((-at, -1, name, 0, str(at), NOON) for at, name in enumerate(["/f1", "/f1", "f1", "a/"], 1)),
+        *(
+            (FIRST_ID + at, FIRST_ID + at, "svm/f1", 0, value, NOON)
+            for at, value in enumerate(METRIC_VALUES)
+        ),
+        *(
+            (-at, -1, name, 0, str(at), NOON)
+            for at, name in enumerate(["/f1", "/f1", "f1", "a/"], start=1)
+        ),
     ],
     "documents": [(FIRST_ID + at, text) for at, text in enumerate(TEXTS)],
     "labels": [(FIRST_ID + at, 0, (7, None, 0)[at % 3]) for at in range(len(TEXTS) + 3)],

@@ -1,6 +1,5 @@
 """The classifiers, against exact single-machine solvers and on held-out rows."""
 
-from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -18,7 +17,12 @@ from hamsieve.models.training_set import training_set
 from hamsieve.queries import models, stages
 from hamsieve.queries.inputs import feature_matrix
 from tests import brute_force
-from tests.support import dense_matrix, records
+from tests.support import (
+    assert_equal_inputs_score_equally,
+    assert_separates,
+    dense_matrix,
+    records,
+)
 
 
 def weights_of(coefficients) -> np.ndarray:
@@ -36,18 +40,6 @@ def max_abs(features):
     return np.where(features.any(axis=0), np.abs(features).max(axis=0), 1)
 
 
-def assert_equal_inputs_score_equally(inputs, scores):
-    seen = defaultdict(set)
-    for key, score in zip(inputs, scores, strict=True):
-        seen[key].add(score)
-    assert len(seen) < len(scores) and all(len(found) == 1 for found in seen.values())
-
-
-def assert_separates(rows, score="score", least_f1=0.7):
-    assert brute_force.roc_auc(rows.label, rows[score]) >= 0.85
-    assert brute_force.f1(rows.label, rows.prediction) >= least_f1
-
-
 @pytest.fixture(scope="module")
 def training(spark, tables):
     with training_set(feature_matrix(spark, tables, "train"), folds=3) as cached:
@@ -65,7 +57,8 @@ def test_logistic_regression_reaches_the_minimum_and_keeps_its_scaling(spark, ta
     saved = ModelStore(spark, f"{tmp_path}/models").load("logistic").classifier
     scored = saved.transform(feature_matrix(spark, tables, "test").rows).orderBy("row_id")
     unseen = brute_force.with_ones(dense_matrix(tables, "test")[0] / unit_variance(features))
-    assert [row.score for row in scored.collect()] == pytest.approx(brute_force.sigmoid(unseen @ found))
+    expected = brute_force.sigmoid(unseen @ found)
+    assert [row.score for row in scored.collect()] == pytest.approx(expected)
 
 
 def test_the_elastic_net_reaches_the_minimum_with_exact_zeros(spark, tables):
@@ -95,7 +88,7 @@ def test_shared_passes_solve_every_candidate_and_hold_out_each_fold(tables, trai
     scaled = features / unit_variance(features[seen])
     weights = 0.001 * brute_force.balanced_weights(labels[seen])
     exact = brute_force.fit_logistic(scaled[seen], labels[seen], weights)
-    margins = [row.score for row in validation.held_out.where("candidate = 0 AND fold = 1").collect()]
+    margins = validation.held_out.where("candidate = 0 AND fold = 1").toPandas().score
     expected = brute_force.with_ones(scaled[~seen]) @ exact
     assert sorted(margins) == pytest.approx(sorted(expected), rel=0.02, abs=0.01)
 
@@ -105,14 +98,16 @@ def test_summing_through_a_tree_changes_nothing(training, monkeypatch):
     direct = fit_unscaled_logistic(training, settings)
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     scattered = replace(training, rows=training.rows.repartition(6, "fold"), partitions=6)
-    assert fit_unscaled_logistic(scattered, settings).coefficients == pytest.approx(direct.coefficients)
+    through_tree = fit_unscaled_logistic(scattered, settings)
+    assert through_tree.coefficients == pytest.approx(direct.coefficients)
 
 
 def test_a_search_ranks_candidates_and_prefers_the_first_of_equals(spark, training):
     useless, useful = LogisticSettings(C=1e-6, l1_ratio=1), LogisticSettings(C=0.001)
     search = grid_search(training, "logistic", [useless, useful, useful], scoring="roc_auc")
     rows = sorted(search.results_table(spark).collect())
-    assert [(row.rank_test_score, row.is_best) for row in rows] == [(3, False), (1, True), (1, False)]
+    assert [row.rank_test_score for row in rows] == [3, 1, 1]
+    assert [row.is_best for row in rows] == [False, True, False]
     assert rows[0].fold_scores == [0.5] * 3
     assert search.best_score == pytest.approx(np.mean(rows[1].fold_scores))
     assert rows[1].std_test_score == pytest.approx(np.std(rows[1].fold_scores))
@@ -130,7 +125,8 @@ def test_the_linear_machine_comes_close_to_the_exact_minimum(spark, tables, tmp_
 
 
 def test_the_radial_machine_ranks_like_the_exact_one(spark, larger_tables, tmp_path):
-    (features, labels), (unseen, truth) = (dense_matrix(larger_tables, s) for s in ("train", "test"))
+    features, labels = dense_matrix(larger_tables, "train")
+    unseen, truth = dense_matrix(larger_tables, "test")
     features, unseen = features / max_abs(features), unseen / max_abs(features)
     gamma = 1 / (1012 * features.var())
 
@@ -156,7 +152,8 @@ def test_the_forest_separates_unseen_rows_whatever_the_layout(spark, larger_tabl
     rows = models.train_random_forest(spark, larger_tables).orderBy("row_id").toPandas()
     assert_separates(rows)
     assert rows.score.between(0, 1).all() and (rows.prediction == (rows.score > 0.5)).all()
-    assert_equal_inputs_score_equally(map(bytes, dense_matrix(larger_tables, "test")[0]), rows.score)
+    unseen, _ = dense_matrix(larger_tables, "test")
+    assert_equal_inputs_score_equally(map(bytes, unseen), rows.score)
 
     train, test = (feature_matrix(spark, larger_tables, name) for name in ("train", "test"))
     with training_set(replace(train, rows=train.rows.repartition(7))) as shuffled:

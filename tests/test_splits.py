@@ -18,7 +18,7 @@ def classes_of(spark, sizes: dict):
     label, end = F.lit(None).cast("string"), sum(sizes.values())
     for name, size in reversed(sizes.items()):
         label, end = F.when(F.col("id") < end, name).otherwise(label), end - size
-    return spark.range(sum(sizes.values())).select(F.col("id").alias("row_id"), label.alias("label"))
+    return spark.range(sum(sizes.values())).select("id", label).toDF("row_id", "label")
 
 
 @pytest.mark.parametrize(
@@ -41,7 +41,7 @@ def test_a_split_depends_on_the_seed_and_not_on_the_layout(spark):
     rows = classes_of(spark, {"a": 900, "b": 100})
 
     def test_ids(table, seed):
-        return {r.row_id for r in with_split(table, seed=seed).where("split_name = 'test'").collect()}
+        return set(with_split(table, seed=seed).where("split_name = 'test'").collect())
 
     first = test_ids(rows, 42)
     assert first == test_ids(rows.repartition(5).sortWithinPartitions(F.desc("row_id")), 42)
@@ -83,7 +83,7 @@ def test_a_sample_repeats_under_its_seed(spark):
 
 
 def test_sampled_messages_are_shown_raw_and_cleaned(spark, tables, duck):
-    every = f"SELECT row_id, v1, v2, cleaned_message FROM sms_raw NATURAL JOIN ({text_sql.SMS_CLEAN})"
+    every = f"FROM (SELECT row_id, v1, v2 FROM sms_raw) NATURAL JOIN ({text_sql.SMS_CLEAN})"
     sample = set(map(tuple, quality.sample_messages(spark, tables).collect()))
     assert len(sample) == 10 and sample <= set(duck.sql(every).fetchall())
 
@@ -92,6 +92,6 @@ def test_very_many_classes_are_numbered_without_collecting_them(spark, monkeypat
     monkeypatch.setattr(label_operators, "MAX_BROADCAST_CLASSES", 5)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = session.range(600).select(F.nullif((F.col("id") % 300).cast("string"), F.lit("7")).alias("c"))
+    rows = session.range(600).selectExpr("nullif(string(id % 300), '7') AS c")
     names = sorted(str(number) for number in range(300) if number != 7)
     assert_same_rows(label_operators.learn_label_map(rows, "c"), zip(names, range(299)))

@@ -96,7 +96,8 @@ def test_the_latest_version_of_each_message_wins(session, tables, replay):
         key=lambda row: (row["sent_at"].timestamp() if row["sent_at"] else 0, row["delivery_id"]),
     )
     columns = ("row_id", "v1", "v2", "delivery_id", "sent_at")
-    latest = {r["row_id"]: tuple(map(r.get, columns)) for r in records(tables, "sms_raw") + deliveries}
+    versions = records(tables, "sms_raw") + deliveries
+    latest = {row["row_id"]: tuple(map(row.get, columns)) for row in versions}
     assert_same_rows(messages.message_table(session, folder).read(), latest.values())
 
 
@@ -118,6 +119,8 @@ def test_term_statistics_add_up(session, duck, replay):
     folder = replay("sms_prepared", statistics.start_term_statistics, repeats=False)
     found = statistics.read_term_statistics(session, folder)
     assert_matches_sql(found, duck, features_sql.TERM_STATISTICS)
+    vocabulary = statistics.refresh_vocabulary(session, folder).to_table(session)
+    assert_matches_sql(vocabulary, duck, features_sql.TFIDF_VOCABULARY)
 
 
 def test_repeated_predictions_count_once(session, duck, replay):
