@@ -1,8 +1,10 @@
 """The command line. Every path may be local or any URI that Spark can reach."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -36,9 +38,19 @@ STREAM_INPUTS = {
 }
 
 
+def _setting(assignment: str) -> tuple[str, Any]:
+    name, _, text = assignment.partition("=")
+    try:
+        return name, json.loads(text)
+    except json.JSONDecodeError:
+        return name, text
+
+
 def run_stages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the five stages, or some of them, skipping those that are up to date."""
     config = Config.from_file(args.params) if args.params else Config()
+    for name, value in args.set:
+        config = config.overridden(name, value)
     workflow = Workflow(spark, args.source, args.output, config, args.stop_words, args.format)
     statuses = workflow.run(args.stage or STAGES)
     for stage, status in statuses.items():
@@ -98,6 +110,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="hamsieve", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="set a Spark property"
+    )
     parser.add_argument("--log-file", help="also write the log to this local file")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -110,6 +125,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     run = add("run", run_stages, "the labelled export")
     run.add_argument("--params", help="local JSON or YAML parameter file")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="NAME=VALUE",
+        help="change one setting, such as data_ingestion.test_size=0.3",
+    )
     run.add_argument("--stage", action="append", choices=STAGES, help="run only this stage")
     run.add_argument(
         "--export-filter",
@@ -146,8 +169,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         handlers.append(logging.FileHandler(args.log_file, encoding="utf-8"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", handlers=handlers)
     logging.getLogger("hamsieve").setLevel(logging.INFO)
+    settings = {key: value for key, _, value in (each.partition("=") for each in args.conf)}
     try:
-        args.command(build_session(master=args.master), args)
+        args.command(build_session(master=args.master, settings=settings), args)
     except HamsieveError as error:
         logger.error("%s", error)
         return 1

@@ -25,9 +25,8 @@ def message_lengths(messages: DataFrame) -> DataFrame:
     )
 
 
-def length_counts(messages: DataFrame) -> DataFrame:
+def length_counts(lengths: DataFrame) -> DataFrame:
     """The number `n` of messages per `label` and `length`, computed once."""
-    lengths = message_lengths(messages)
     return checkpoint(lengths.groupBy("label", "length").agg(F.count("*").alias("n")))
 
 

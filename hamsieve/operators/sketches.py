@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from hamsieve.operators.lengths import QUARTILES, message_lengths
+from hamsieve.operators.lengths import QUARTILES
 from hamsieve.operators.ordering import top_rows
 from hamsieve.operators.terms import explode_terms
 from hamsieve.sources.scratch import checkpoint
@@ -26,14 +26,15 @@ HLL_PRECISION = 14
 AUC_QUANTILES = 250
 QUANTILE_ACCURACY = 5000
 
-_MIN_ROWS_PER_TRIM = 250_000
+# How much a task reads before it folds what it has read into its counters.
+_BYTES_PER_TRIM = 32 * 1024 * 1024
 
 
-def approx_length_quartiles(messages: DataFrame) -> DataFrame:
+def approx_length_quartiles(lengths: DataFrame) -> DataFrame:
     """Per label: `n` and quartiles of length whose rank is off by at most 1/5000 of `n`."""
     quartiles = F.percentile_approx("length", list(QUARTILES.values()), QUANTILE_ACCURACY)
     columns = (quartiles[at].alias(name) for at, name in enumerate(QUARTILES))
-    return message_lengths(messages).groupBy("label").agg(F.count("*").alias("n"), *columns)
+    return lengths.groupBy("label").agg(F.count("*").alias("n"), *columns)
 
 
 def _trim(tables: list[pa.Table], capacity: int) -> pa.Table:
@@ -57,17 +58,16 @@ def estimate_counts(rows: DataFrame, item: Column, error: float) -> DataFrame:
     Each task keeps a Misra-Gries summary, and the summaries are added up by item.
     """
     capacity = math.ceil(1 / error)
-    rows_per_trim = max(4 * capacity, _MIN_ROWS_PER_TRIM)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, total, trimmed_at = [], 0, 0
+        tables, total, unfolded = [], 0, 0
         for batch in batches:
             ones = np.ones(len(batch), np.int64)
             items = batch["item"].cast(pa.large_string())
             tables.append(pa.table({"item": items, "credit": ones, "seen": ones}))
-            total += len(batch)
-            if total - trimmed_at >= rows_per_trim:
-                tables, trimmed_at = [_trim(tables, capacity)], total
+            total, unfolded = total + len(batch), unfolded + tables[-1].nbytes
+            if unfolded >= _BYTES_PER_TRIM:
+                tables, unfolded = [_trim(tables, capacity)], 0
         if total:
             schema = batch.schema.append(pa.field("seen", pa.int64()))
             schema = schema.set(0, schema.field(0).with_nullable(True))

@@ -70,7 +70,7 @@ def explore(export: DataFrame, stop_words: frozenset[str], folder: str) -> DataF
     messages = frequencies.lowered_messages(spread(usable))
     length_counts, message_counts, reports = run_concurrently(
         spark,
-        lambda: lengths.length_counts(messages),
+        lambda: lengths.length_counts(lengths.message_lengths(messages)),
         lambda: checkpoint(frequencies.message_counts(messages)),
         lambda: write_pattern_rates(messages, folder),
     )

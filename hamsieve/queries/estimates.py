@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hamsieve.functions.tokens import split_words
 from hamsieve.operators import sketches
 from hamsieve.operators.terms import DEFAULT_VOCABULARY_SIZE
-from hamsieve.queries.inputs import in_set, lowered_export, text_table
+from hamsieve.queries.inputs import export_lengths, in_set, lowered_export, text_table
 from hamsieve.sources.schemas import TRAIN
 from hamsieve.sources.tables import read_table
 from hamsieve.tracking.predictions import MODEL_KEYS, logged_scores
@@ -15,7 +15,7 @@ UP_TO_THREE_WORDS = (1, 3)
 
 def approx_length_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of message length per class."""
-    return sketches.approx_length_quartiles(lowered_export(spark, data_dir))
+    return sketches.approx_length_quartiles(export_lengths(spark, data_dir))
 
 
 def approx_frequent_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hamsieve.functions import patterns
 from hamsieve.operators import frequencies, lengths
 from hamsieve.plans.exploration import explore, write_pattern_rates
-from hamsieve.queries.inputs import lowered_export, stop_words
+from hamsieve.queries.inputs import export_lengths, lowered_export, stop_words
 from hamsieve.sources.scratch import scratch_folder
 from hamsieve.sources.tables import read_table
 
@@ -19,17 +19,17 @@ def explore_messages(spark: SparkSession, data_dir: str, output: str | None = No
 
 def length_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise message length per class, with exact quartiles."""
-    return lengths.describe_lengths(lengths.length_counts(lowered_export(spark, data_dir)))
+    return lengths.describe_lengths(lengths.length_counts(export_lengths(spark, data_dir)))
 
 
 def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count messages per class in fifty length bins with shared edges."""
-    return lengths.length_histogram(lengths.length_counts(lowered_export(spark, data_dir)))
+    return lengths.length_histogram(lengths.length_counts(export_lengths(spark, data_dir)))
 
 
 def length_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a smooth density of message length per class on a shared grid."""
-    return lengths.length_density(lengths.length_counts(lowered_export(spark, data_dir)))
+    return lengths.length_density(lengths.length_counts(export_lengths(spark, data_dir)))
 
 
 def top_messages(spark: SparkSession, data_dir: str) -> DataFrame:

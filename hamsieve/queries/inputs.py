@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsieve.operators.frequencies import lowered_messages
+from hamsieve.operators.lengths import message_lengths
 from hamsieve.operators.matrix import Matrix
 from hamsieve.sources.schemas import FEATURE_ROWS_WIDTH
 from hamsieve.sources.stop_words import BASIC, load_stop_words
@@ -21,6 +22,11 @@ def lowered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return lowered_messages(text_table(spark, data_dir, "sms_raw"))
 
 
+def export_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`label` and `length` of the export's lower-cased messages."""
+    return message_lengths(lowered_messages(read_table(spark, data_dir, "sms_raw")))
+
+
 def in_set(rows: DataFrame, split_name: str) -> DataFrame:
     """The rows of one data set."""
     return rows.where(F.col("split_name") == split_name)

@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 
 from hamsieve.sources.schemas import TABLES
 
+# Spark makes no split smaller than the first size. Below the second, one task beats a shuffle.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_WORTH_SPREADING_BYTES = 512 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table `name` lies in a data folder."""
@@ -26,9 +30,9 @@ def spread(scan: DataFrame, key: str = "row_id") -> DataFrame:
     Large inputs have splits to spare and are returned as they are, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, key)
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    leaves_most_cores_idle = _WORTH_SPREADING_BYTES < size < _SMALLEST_SPLIT_BYTES * cores / 2
+    return scan.repartition(cores, key) if leaves_most_cores_idle else scan
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -42,9 +42,9 @@ def test_splits_and_folds_move_no_rows(spark, tables):
     assert not re.search("Exchange|Sort|Window", plan)
 
 
-def test_a_scan_with_enough_splits_is_not_shuffled(spark):
-    wide = spark.range(0, 100, 1, 4 * spark.sparkContext.defaultParallelism)
-    assert spread(wide, "id") is wide
+@pytest.mark.parametrize(("n_rows", "is_shuffled"), [(10, False), (10**5, True), (10**12, False)])
+def test_only_scans_that_would_leave_cores_idle_are_spread(spark, n_rows, is_shuffled):
+    assert ("Exchange" in plan_of(spread(spark.range(n_rows), "id"))) == is_shuffled
 
 
 def test_filters_and_columns_reach_the_scan_of_a_log(spark, tables):
