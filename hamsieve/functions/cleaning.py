@@ -2,6 +2,9 @@
 
 Everything here runs in the JVM. Rules apply in the order listed, each to the result of the one
 before, and a null text counts as empty.
+
+Spark cannot tell that the call to ICU is deterministic. Filter rows before cleaning them, and give
+a cleaned text a column of its own before aggregating or joining on it.
 """
 
 from collections.abc import Mapping

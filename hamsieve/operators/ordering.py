@@ -7,6 +7,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hamsieve.operators.joins import salted_join, shuffle_partitions
 from hamsieve.sources.scratch import checkpoint
 
 RANGES_PER_SHUFFLE_PARTITION = 4
@@ -14,11 +15,11 @@ RANGES_PER_SHUFFLE_PARTITION = 4
 
 def _with_value_range(rows: DataFrame, column: str) -> DataFrame:
     """Add `_range`: which of many about equally full intervals holds the row's value."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = RANGES_PER_SHUFFLE_PARTITION * partitions
+    count = RANGES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows)
     cuts = rows.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count)
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
-    return Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(rows)
+    ranged = Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(rows)
+    return ranged.withColumn("_range", F.col("_range").cast("int"))
 
 
 def totals_from_top(
@@ -71,7 +72,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], score: Column, name: str) ->
     ranks = totals_from_top(ties, keys, "_score", ["tied"]).select(
         *keys, "_score", (F.col("tied_so_far") - F.col("tied") + 1).alias(name)
     )
-    return scored.join(ranks, [*keys, "_score"]).select(*rows.columns, name)
+    return salted_join(scored, ranks, [*keys, "_score"], rows.columns).select(*rows.columns, name)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -111,8 +112,8 @@ def top_rows_per_group(
 ) -> DataFrame:
     """The first `count` rows of each group with their `place` from 1.
 
-    Spark applies such a limit before the shuffle too, so a group's task receives only `count`
-    rows from each partition.
+    Spark applies such a limit, if it is at most 1,000, before the shuffle too. A group's task then
+    receives only `count` rows from each partition.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hamsieve.models.spam_filter import SpamFilter
 from hamsieve.operators.labels import is_known_class, spam_code
+from hamsieve.operators.repeats import once_each
 from hamsieve.sources.tables import write_table
 
 
@@ -19,7 +20,7 @@ def learn_filter(export: DataFrame, stop_words: frozenset[str], filter_folder: s
 def score_deliveries(feed: DataFrame, filter_folder: str) -> DataFrame:
     """Classify each delivery of a batch or a stream once, with the saved filter."""
     spam_filter = SpamFilter.load(feed.sparkSession, filter_folder)
-    deliveries = feed.select("delivery_id", "row_id", "v2").dropDuplicates(["delivery_id"])
+    deliveries = once_each(feed.select("delivery_id", "row_id", "v2"), ["delivery_id"])
     return spam_filter.transform(deliveries, "v2").drop("v2")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hamsieve.operators.csv_exports import EXPORT_COLUMNS
 from hamsieve.operators.labels import spam_code
 from hamsieve.operators.preparation import TextPreparer
+from hamsieve.operators.repeats import once_each
 from hamsieve.plans.scoring import score_deliveries
 from hamsieve.sources.merged_table import MergedTable, keep_latest
 from hamsieve.streaming.connectors import start_appending, start_merging
@@ -20,7 +21,8 @@ def start_preprocessing(
     feed: DataFrame, preparer: TextPreparer, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Clean, tokenise and stem each delivery once, and append it to the job's table."""
-    processed = preparer.transform(feed.dropDuplicates(["delivery_id"]), "v2")
+    deliveries = once_each(feed.select("delivery_id", "row_id", "v1", "v2"), ["delivery_id"])
+    processed = preparer.transform(deliveries, "v2")
     target = spam_code(F.col("v1")).alias("target")
     rows = processed.select("delivery_id", "row_id", target, "cleaned_text", "processed_text")
     return start_appending(rows, folder, interval)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hamsieve.functions.patterns import SPAM_PATTERNS, pattern_flags
 from hamsieve.functions.tokens import split_words
 from hamsieve.operators.metrics import confusion_counts, with_binary_metrics
+from hamsieve.operators.repeats import once_each
 from hamsieve.operators.terms import (
     DEFAULT_NGRAM_RANGE,
     DEFAULT_VOCABULARY_SIZE,
@@ -36,12 +37,14 @@ def start_pattern_rates(
     Messages are reduced to their flags first, so no text is shuffled.
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds("sent_at") / _SECONDS_PER_DAY).cast("int"))
-    counts = (
+    flags = (
         feed.dropna(subset=["v2", "sent_at"])
         .select("delivery_id", day.alias("sent_day"), F.lower("v2").alias("message"))
         .withColumns(pattern_flags(F.col("message")))
         .drop("message")
-        .dropDuplicates(["delivery_id"])
+    )
+    counts = (
+        once_each(flags, ["delivery_id"])
         .groupBy("sent_day")
         .agg(F.count("*").alias("n_messages"), *(F.count_if(p).alias(p) for p in SPAM_PATTERNS))
     )

@@ -4,26 +4,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsieve.functions.numeric import is_finite
+from hamsieve.operators.repeats import once_each
 
 MODEL_KEYS = ("run_id", "model")
 
 
-def _once_each(log: DataFrame, value: str, is_usable: Column) -> DataFrame:
+def _usable_rows(log: DataFrame, value: str, is_usable: Column) -> DataFrame:
     """Repeats are removed on a key that includes the message, so a large run spreads evenly."""
     usable = log.where(F.col("label").isin(0, 1) & is_usable)
-    return usable.select(*MODEL_KEYS, "row_id", "label", value).dropDuplicates()
+    keys = (*MODEL_KEYS, "row_id")
+    return once_each(usable.select(*keys, "label", value), keys)
 
 
 def logged_predictions(log: DataFrame) -> DataFrame:
     """The rows of a batch or stream whose `label` and `prediction` are 0 or 1, once each."""
-    return _once_each(log, "prediction", F.col("prediction").isin(0, 1))
+    return _usable_rows(log, "prediction", F.col("prediction").isin(0, 1))
 
 
 def logged_scores(log: DataFrame) -> DataFrame:
     """The rows with a 0 or 1 `label` and a finite `score`, once each."""
-    return _once_each(log, "score", is_finite(F.col("score")))
+    return _usable_rows(log, "score", is_finite(F.col("score")))
 
 
 def logged_margins(log: DataFrame) -> DataFrame:
     """The rows with a 0 or 1 `label` and a finite `margin`, once each."""
-    return _once_each(log, "margin", is_finite(F.col("margin")))
+    return _usable_rows(log, "margin", is_finite(F.col("margin")))

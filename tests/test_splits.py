@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hamsieve.errors import DataError
+from hamsieve.operators import joins
 from hamsieve.operators import labels as label_operators
 from hamsieve.operators.splits import lot, sample_rows, with_folds, with_split
 from hamsieve.queries import labels, quality, text_sql
+from hamsieve.sources.tables import small_table
 from tests.support import assert_same_rows, records
 
 
@@ -88,10 +90,18 @@ def test_sampled_messages_are_shown_raw_and_cleaned(spark, tables, duck):
     assert len(sample) == 10 and sample <= set(duck.sql(every).fetchall())
 
 
-def test_very_many_classes_are_numbered_without_collecting_them(spark, monkeypatch):
-    monkeypatch.setattr(label_operators, "MAX_BROADCAST_CLASSES", 5)
+def test_very_many_classes_are_encoded_without_crowding_a_task(spark, monkeypatch):
+    monkeypatch.setattr(label_operators, "MAX_LOCAL_CLASSES", 5)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = session.range(600).selectExpr("nullif(string(id % 300), '7') AS c")
-    names = sorted(str(number) for number in range(300) if number != 7)
-    assert_same_rows(label_operators.learn_label_map(rows, "c"), zip(names, range(299)))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    classes = [None, *map(str, range(300)), *["hot"] * 5000]
+    rows = small_table(session, enumerate(classes), "row_id bigint, name string")
+    label_map = label_operators.learn_label_map(rows, "name")
+    encoded = label_operators.apply_label_map(rows, label_map, "name", "label")
+
+    codes = {name: code for code, name in enumerate(sorted(set(classes[1:])))}
+    assert_same_rows(encoded, [(at, name, codes.get(name)) for at, name in enumerate(classes)])
+    tasks = Counter(task for task, _ in encoded.select(F.spark_partition_id(), "label").collect())
+    assert max(tasks.values()) < len(classes) / 2
