@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hamsieve.errors import MissingInputError
 from hamsieve.plans.csv_intake import ingest_csv_folder
 from hamsieve.queries import quality
-from hamsieve.sources.csv_folders import read_csv_folder
+from hamsieve.sources import csv_folders
 from hamsieve.sources.datasets import read_sets, write_sets
 from hamsieve.sources.tables import small_table
 from tests import brute_force
@@ -60,8 +60,10 @@ def test_ingesting_twice_stores_each_record_once_and_quarantines_the_rest(
     )
 
 
-@pytest.mark.parametrize("max_whole_file_bytes", [10**9, 0], ids=["whole", "in blocks"])
-def test_a_folder_reads_like_uploads(spark, tmp_path, max_whole_file_bytes):
+@pytest.mark.parametrize("max_whole_file_bytes", [10**9, 0], ids=["whole", "in chunks"])
+def test_a_folder_reads_like_uploads(spark, tmp_path, monkeypatch, max_whole_file_bytes):
+    monkeypatch.setattr(csv_folders, "MAX_WHOLE_FILE_BYTES", max_whole_file_bytes)
+    monkeypatch.setattr(csv_folders, "LINES_PER_CHUNK", 3)
     quoted = "".join('ham,"' + cell.replace('"', '""') + '"\r\n' for cell in jumbles(150, 30))
     texts = [
         *(text for text in CSV_FILES if text is not None and len(text) < 1000),
@@ -76,7 +78,7 @@ def test_a_folder_reads_like_uploads(spark, tmp_path, max_whole_file_bytes):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 256)
     session.conf.set("spark.sql.files.openCostInBytes", 1)
-    messages, files = read_csv_folder(session, str(folder), max_whole_file_bytes)
+    messages, files = csv_folders.read_csv_folder(session, str(folder))
     statuses = [(number, brute_force.read_csv(text)[0]) for number, text in enumerate(texts)]
     assert_same_rows(files.select("file_id", "status"), statuses)
     assert_same_rows(messages, expected_records(dict(enumerate(texts))))
