@@ -1,7 +1,8 @@
-"""Lets the package run as `python -m hamsieve`, or be handed to `spark-submit`."""
+"""Lets the package run as `python -m hamsieve`."""
 
 import sys
 
 from hamsieve.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

@@ -25,6 +25,9 @@ MLLIB_TOLERANCE = 1e-4
 SCORE_TOLERANCE = 1e-3
 COEFFICIENT_TOLERANCE = 1e-7
 
+# The mean of p * (1 - p) under a model that tells most messages apart.
+_CURVATURE_PER_ROW = 0.05
+
 
 def fit_logistic(
     training: TrainingSet, settings: LogisticSettings = LogisticSettings()
@@ -65,11 +68,11 @@ def _problem(
     weighted = training.summary(used, settings.balanced)
     return Problem(
         row_weights=settings.C * training.class_weights(settings.balanced, used),
-        total_weight=settings.C * weighted.count,
         l1=settings.l1_ratio * scaler.divisors,
         l2=(1 - settings.l1_ratio) * scaler.divisors**2,
         mean=weighted.mean,
         variance=weighted.variance,
+        curvature=_CURVATURE_PER_ROW * settings.C * weighted.count,
         max_steps=settings.max_iter,
         tolerance=tolerance,
     )

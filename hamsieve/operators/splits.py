@@ -17,10 +17,11 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamsieve.errors import ConfigError, DataError
+from hamsieve.errors import DataError
 from hamsieve.operators.checks import collect_bounded
 from hamsieve.operators.ordering import first_rows
 from hamsieve.sources.schemas import TEST, TRAIN
+from hamsieve.validation import require, require_count
 
 DEFAULT_SEED = 42
 DEFAULT_TEST_SHARE = 0.2
@@ -131,22 +132,26 @@ def _fold_ends(sizes: Sizes, folds: int) -> Ranks:
     return ends
 
 
-def with_split(
+def draw_split(
     rows: DataFrame,
     stratify_by: str | None = None,
     test_share: float = DEFAULT_TEST_SHARE,
     seed: int = DEFAULT_SEED,
     key: str = "row_id",
-) -> DataFrame:
-    """Add `split_name`: `test` for exactly ceil(n * test_share) rows and `train` for the rest.
+) -> Column:
+    """An expression that is `test` for exactly ceil(n * test_share) of the rows, else `train`.
 
     With `stratify_by`, each class gets its proportional share of the test rows.
     """
-    if not 0 < test_share < 1:
-        raise ConfigError(f"the test share must lie between 0 and 1: {test_share!r}")
+    require(0 < test_share < 1, "the test share", "between 0 and 1", test_share)
     drawn = lot(key, seed, "split")
     segment = _segment(rows, drawn, stratify_by, lambda sizes: _test_quotas(sizes, test_share))
-    return rows.withColumn("split_name", F.when(segment == 0, TEST).otherwise(TRAIN))
+    return F.when(segment == 0, TEST).otherwise(TRAIN)
+
+
+def with_split(rows: DataFrame, stratify_by: str | None = None, **options: Any) -> DataFrame:
+    """Add the outcome of `draw_split` as `split_name`."""
+    return rows.withColumn("split_name", draw_split(rows, stratify_by, **options))
 
 
 def with_folds(
@@ -157,8 +162,7 @@ def with_folds(
     key: str = "row_id",
 ) -> DataFrame:
     """Add `fold`, from 0. Fold sizes differ by at most one, within each class and in total."""
-    if folds < 2:
-        raise ConfigError(f"cross-validation needs at least two folds: {folds!r}")
+    require_count("the number of folds", folds, least=2)
     drawn = lot(key, seed, "fold")
     return rows.withColumn(
         "fold", _segment(rows, drawn, stratify_by, lambda sizes: _fold_ends(sizes, folds))

@@ -12,11 +12,11 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamsieve.errors import ConfigError
 from hamsieve.functions.numeric import double_array
 from hamsieve.functions.sparse import from_sparse_vector, map_values
 from hamsieve.functions.tokens import terms_of
 from hamsieve.sources.tables import small_table
+from hamsieve.validation import require, require_count
 
 DEFAULT_VOCABULARY_SIZE = 1000
 DEFAULT_NGRAM_RANGE = (1, 2)
@@ -127,8 +127,7 @@ class Vocabulary:
         ngram_range: tuple[int, int] = DEFAULT_NGRAM_RANGE,
     ) -> "Vocabulary":
         """Choose the `size` most frequent terms; ties go to the first in code point order."""
-        if not 1 <= ngram_range[0] <= ngram_range[1]:
-            raise ConfigError(f"not a range of words per term: {ngram_range!r}")
+        require(1 <= ngram_range[0] <= ngram_range[1], "ngram_range", "rising from 1", ngram_range)
         return cls.from_statistics(term_statistics(rows, words, ngram_range), size, ngram_range)
 
     @classmethod
@@ -139,8 +138,7 @@ class Vocabulary:
         ngram_range: tuple[int, int] = DEFAULT_NGRAM_RANGE,
     ) -> "Vocabulary":
         """Choose from `term_statistics` that were counted earlier, without reading any text."""
-        if not 1 <= size <= MAX_VOCABULARY_SIZE:
-            raise ConfigError(f"a vocabulary holds 1 to {MAX_VOCABULARY_SIZE:,} terms: {size!r}")
+        require_count("the size of a vocabulary", size, most=MAX_VOCABULARY_SIZE)
         order = (F.col("term") != EVERY_MESSAGE, F.desc("total_count"), "term")
         chosen = statistics.orderBy(*order).select("term", "total_count", "doc_freq").take(size + 1)
         entries = (

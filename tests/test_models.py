@@ -102,6 +102,16 @@ def test_summing_through_a_tree_changes_nothing(training, monkeypatch):
     assert through_tree.coefficients == pytest.approx(direct.coefficients)
 
 
+def test_losing_the_cache_and_all_shuffle_files_changes_nothing(spark, tables):
+    settings = LogisticSettings(max_iter=3)
+    with training_set(feature_matrix(spark, tables, "train")) as cached:
+        before = fit_unscaled_logistic(cached, settings)
+        cached.rows.unpersist(blocking=True)
+        for shuffle_id in range(spark._jsc.sc().newShuffleId()):
+            spark._jsc.sc().env().shuffleManager().unregisterShuffle(shuffle_id)
+        assert (fit_unscaled_logistic(cached, settings).coefficients == before.coefficients).all()
+
+
 def test_a_search_ranks_candidates_and_prefers_the_first_of_equals(spark, training):
     useless, useful = LogisticSettings(C=1e-6, l1_ratio=1), LogisticSettings(C=0.001)
     search = grid_search(training, "logistic", [useless, useful, useful], scoring="roc_auc")

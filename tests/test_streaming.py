@@ -16,12 +16,13 @@ from hamsieve.models.spam_filter import SpamFilter
 from hamsieve.operators.featurizer import Featurizer
 from hamsieve.operators.matrix import Scaler
 from hamsieve.operators.preparation import TextPreparer
+from hamsieve.operators.repeats import once_each
 from hamsieve.plans.scoring import score_deliveries
 from hamsieve.queries import features_sql, metrics_sql
 from hamsieve.sources.stop_words import ENGLISH
 from hamsieve.sources.tables import read_table
 from hamsieve.streaming import messages, statistics
-from hamsieve.streaming.connectors import read_appended, read_arrivals
+from hamsieve.streaming.connectors import read_appended, read_arrivals, start_appending
 from tests.support import assert_matches_sql, assert_same_rows, records
 
 
@@ -127,3 +128,12 @@ def test_repeated_predictions_count_once(session, duck, replay):
     folder = replay("prediction_log", statistics.start_binary_metrics)
     found = statistics.read_binary_metrics(session, folder)
     assert_matches_sql(found, duck, metrics_sql.COUNTS_AND_METRICS)
+
+
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(session, tmp_path):
+    session.range(50_000).selectExpr("least(id, 9) AS key").write.parquet(f"{tmp_path}/arrivals")
+    stream = session.readStream.schema("key bigint").parquet(f"{tmp_path}/arrivals")
+    query = start_appending(once_each(stream, ["key"]), str(tmp_path), interval=None)
+    query.awaitTermination()
+    assert_same_rows(read_appended(session, str(tmp_path)), zip(range(10)))
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
