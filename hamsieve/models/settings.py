@@ -123,12 +123,17 @@ class SvmSettings(PenalizedSettings):
 
 @dataclass(frozen=True, kw_only=True)
 class ForestSettings(ModelSettings):
-    """A random forest. Both balanced weightings are computed over all training rows."""
+    """A random forest. Both balanced weightings are computed over all training rows.
+
+    MLlib holds the trees in one process. `min_weight_fraction_leaf` bounds them at any number of
+    rows, by default to 100,000 leaves each.
+    """
 
     n_estimators: int = 50
     max_depth: int = 10
     min_samples_split: int = 5
     min_samples_leaf: int = 1
+    min_weight_fraction_leaf: float = 1e-5
     class_weight: str | None = "balanced_subsample"
 
     required = ("n_estimators", "max_depth")
@@ -139,6 +144,9 @@ class ForestSettings(ModelSettings):
         require_count("max_depth", self.max_depth, most=MAX_TREE_DEPTH)
         for name in ("n_estimators", "min_samples_split", "min_samples_leaf"):
             require_count(name, getattr(self, name))
+        share = self.min_weight_fraction_leaf
+        in_range = is_number(share) and 0 <= share < 0.5
+        require(in_range, "min_weight_fraction_leaf", "from 0 to below 0.5", share)
 
     @classmethod
     def _effective(cls, params: dict[str, Any]) -> dict[str, Any]:

@@ -18,7 +18,7 @@ from hamsieve.operators.splits import DEFAULT_SEED, with_folds
 from hamsieve.sources.scratch import checkpoint
 
 _MAX_ROWS_PER_PARTITION = 250_000
-_ROWS_WORTH_A_TASK = 2_500
+_ROWS_WORTH_A_TASK = 4_000
 
 # The folds that one fit learns from; None stands for all of them.
 Folds = Sequence[int] | None
@@ -108,8 +108,9 @@ def _cached(rows: DataFrame, n_rows: int, width: int, folds: int) -> Iterator[Tr
     cluster's size. Few rows get few partitions, because fitting runs many short jobs. A cached
     partition that is lost with its executor is read again from a checkpoint.
     """
-    wanted = max(math.sqrt(n_rows / _ROWS_WORTH_A_TASK), n_rows / _MAX_ROWS_PER_PARTITION)
-    partitions = math.ceil(wanted)
+    wanted = max(1, math.sqrt(n_rows / _ROWS_WORTH_A_TASK), n_rows / _MAX_ROWS_PER_PARTITION)
+    # A power of two divides evenly among the usual numbers of cores.
+    partitions = 2 ** math.ceil(math.log2(wanted))
     rows = rows.select("row_id", "label", "fold", "features").repartition(partitions, "row_id")
     rows = checkpoint(rows.sortWithinPartitions("row_id", "fold")).persist()
     try:
