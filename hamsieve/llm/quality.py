@@ -29,7 +29,8 @@ class Signal:
     """The ratio of two counts; a high value is suspect, and with `two_sided` a low one too.
 
     A value within `least_margin` of the median is never suspect. That matters in groups where
-    nearly all documents have the same value, such as no symbols at all.
+    nearly all documents have the same value, such as no symbols at all. Nor is a count below
+    `least_count`: one repeated line in three is no evidence.
     """
 
     name: str
@@ -37,6 +38,7 @@ class Signal:
     per: str
     least_margin: float
     two_sided: bool = False
+    least_count: int = 3
 
     def value(self) -> Column:
         """The ratio, or null if there is nothing to divide by."""
@@ -50,6 +52,7 @@ SIGNALS = (
     Signal("non_letters", "n_non_letters", "word_chars", 0.2),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.3),
     Signal("repeated_words", "n_repeat_words", "n_words", 0.25),
+    Signal("stutter", "n_stutters", "n_words", 0.2),
 )
 
 
@@ -87,7 +90,7 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
+    placed = F.transform(windows, lambda it, at: F.struct(it.alias("window"), at.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
     return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
 
@@ -100,6 +103,10 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW_WORDS, let(windows, _words_in_repeats)).otherwise(0)
 
 
+def _stutters(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1)))
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """The counts behind the rules for every document, in one pass without a shuffle."""
     require_columns(docs, ["doc_id", *_CONTENT], "the documents")
@@ -117,6 +124,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": let(F.col("words"), _repeat_words),
         "n_lines": F.size("lines"),
+        "n_stutters": _stutters(F.col("words")),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count("text", F.lit(rf"[^\p{{L}}\p{{M}}{WHITE_SPACE}]")),
     }
@@ -158,7 +166,8 @@ def _is_outlier(signal: Signal, spreads: float) -> Column:
     noise = F.sqrt(F.greatest(F.try_divide(F.col("quartiles.n_words")[1], "n_words"), F.lit(1.0)))
     excess = signal.value() - median
     margin = F.greatest(spreads * spread * noise, F.lit(signal.least_margin))
-    return (F.abs(excess) if signal.two_sided else excess) > margin
+    is_far_out = (F.abs(excess) if signal.two_sided else excess) > margin
+    return is_far_out & (F.col(signal.count) >= signal.least_count)
 
 
 def _verdicts(docs: DataFrame, settings: QualitySettings) -> DataFrame:
