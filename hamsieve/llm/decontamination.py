@@ -3,12 +3,11 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from hamsieve.llm.batches import (
 )
 from hamsieve.llm.cgk import WindowIndex
 from hamsieve.llm.corpus import row_digest, whole_text, without
+from hamsieve.llm.workers import PerWorker
 from hamsieve.operators.checks import require_columns
 from hamsieve.sources.tables import small_table
 from hamsieve.validation import require, require_count
@@ -111,20 +111,25 @@ class _Block:
         return np.array([pair + match for pair, match in best.items()], np.int64).reshape(-1, 4).T
 
 
-def _search(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = shared.value
-    for batch in bounded_batches(batches, 4 * MEGABYTE):
-        text, item, distance, end = block.matches(batch["text"])
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(text),
-                "row_digest": batch["row_digest"].take(text),
-                "item_id": block.item_ids.take(item),
-                "distance": distance.astype(np.int32),
-                "item_words": np.diff(block.offsets)[item].astype(np.int32),
-                "end_word": end,
-            }
-        )
+def _search(texts: DataFrame, block: _Block) -> DataFrame:
+    shared = PerWorker(texts.sparkSession, lambda: block)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, 4 * MEGABYTE):
+            items = shared.get()
+            text, item, distance, end = items.matches(batch["text"])
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(text),
+                    "row_digest": batch["row_digest"].take(text),
+                    "item_id": items.item_ids.take(item),
+                    "distance": distance.astype(np.int32),
+                    "item_words": np.diff(items.offsets)[item].astype(np.int32),
+                    "end_word": end,
+                }
+            )
+
+    return texts.mapInArrow(search, _MATCHES)
 
 
 def _blocks(benchmark: DataFrame, settings: SearchSettings) -> Iterator[_Block]:
@@ -147,14 +152,9 @@ def _blocks(benchmark: DataFrame, settings: SearchSettings) -> Iterator[_Block]:
 def _matches(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings) -> DataFrame:
     require_columns(docs, ["doc_id", "text"], "the documents")
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), row_digest(), whole_text())
-    searches = [
-        texts.mapInArrow(partial(_search, spark.sparkContext.broadcast(block)), _MATCHES)
-        for block in _blocks(benchmark, settings)
-        if len(block.item_ids)
-    ]
-    return reduce(DataFrame.union, searches, small_table(spark, [], _MATCHES))
+    searches = (_search(texts, each) for each in _blocks(benchmark, settings) if len(each.item_ids))
+    return reduce(DataFrame.union, searches, small_table(docs.sparkSession, [], _MATCHES))
 
 
 def find_contamination(
