@@ -32,7 +32,7 @@ SENTENCES = {
     "Copyright": r"^copyright (?:c )?\d{4}",
     "AllRightsReserved": r"all rights reserved",
     "Proprietary": r"proprietary and confidential|confidential and proprietary",
-    "MitName": rf"{_NAMES}mit(?: style)?(?: license| or| and|$)",
+    "MitName": rf"{_UNDER} mit|{_NAMES}mit(?: style)?(?: license| or| and|$)",
     "MitPermission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MitCondition": r"copyright notice and this permission notice shall be included in all copies",
     "IscName": rf"{_NAMES}isc",
