@@ -6,10 +6,10 @@ Parquet reader can open a stored matrix. They become ML vectors only where MLlib
 
 from collections.abc import Callable, Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hamsieve.functions.numeric import double_array
 
@@ -50,19 +50,14 @@ def from_sparse_vector(vector: Column) -> Column:
     return F.arrays_zip(parts["indices"].alias("idx"), parts["values"].alias("val"))
 
 
-@F.arrow_udf(VectorUDT())
-def _as_vector(parts: pa.Array) -> pa.Array:
-    """SQL cannot cast a struct to the vector type; handing the batch back unchanged does."""
-    return parts
-
-
 def to_sparse_vector(cells: Column, width: int) -> Column:
     """An MLlib vector of `width` positions that holds the cells."""
-    return _as_vector(
-        F.struct(
-            F.lit(0).cast("tinyint").alias("type"),
-            F.lit(width).alias("size"),
-            cells["idx"].alias("indices"),
-            cells["val"].alias("values"),
-        )
+    parts = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        cells["idx"].alias("indices"),
+        cells["val"].alias("values"),
     )
+    # SQL cannot cast a struct to the vector type, but it can parse one, without leaving the JVM.
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), schema)["vector"]

@@ -6,6 +6,7 @@ MLlib, several models in shared passes.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -15,7 +16,7 @@ from hamsieve.functions.sparse import to_sparse_vector
 from hamsieve.models.linear import LinearModel, held_out_margins
 from hamsieve.models.settings import LogisticSettings
 from hamsieve.models.shared_passes import Problem, solve_together
-from hamsieve.models.tiles import dense_tiles
+from hamsieve.models.tiles import Tiling, dense_tiles
 from hamsieve.models.training_set import CrossValidation, Folds, TrainingSet
 from hamsieve.operators.matrix import Scaler
 
@@ -88,15 +89,24 @@ def fit_unscaled_logistic(
     """
     scaler = Scaler.identity(training.width)
     problem = _problem(training, settings, None, scaler, COEFFICIENT_TOLERANCE)
-    return LinearModel.from_unscaled(*solve_together(training, _log_loss, [problem]), scaler)
+    (weights,) = solve_together(training, _log_loss, [problem]).weights
+    return LinearModel.from_unscaled(weights, scaler)
 
 
-def fit_logistic_per_fold(training: TrainingSet, settings: LogisticSettings) -> list[LinearModel]:
-    """Fit one model, with its own scaling, on the rows of each fold."""
-    scalers = [Scaler.unit_variance(training.summary([fold])) for fold in range(training.folds)]
-    problems = [_problem(training, settings, [fold], each) for fold, each in enumerate(scalers)]
-    solutions = solve_together(training, _log_loss, problems)
-    return list(map(LinearModel.from_unscaled, solutions, scalers))
+def fit_logistic_without_each_fold(
+    training: TrainingSet, settings: LogisticSettings, views: Sequence[tuple[TrainingSet, Tiling]]
+) -> list[LinearModel]:
+    """Fit one model per held-out fold, each on its own view of the same cached rows.
+
+    A view is the training set with that fit's features, and the tiling that derives them.
+    """
+    problems, scalers = [], []
+    for fold, (view, tiling) in enumerate(views):
+        used = training.without(fold)
+        scalers.append(Scaler.unit_variance(view.summary(used)))
+        problems.append(replace(_problem(view, settings, used, scalers[-1]), tiling=tiling))
+    solved = solve_together(training, _log_loss, problems)
+    return list(map(LinearModel.from_unscaled, solved.weights, scalers))
 
 
 def cross_validate_logistic(
@@ -106,9 +116,10 @@ def cross_validate_logistic(
     fits = training.validation_fits()
     scalers = [Scaler.unit_variance(training.summary(used)) for used in fits]
     problems = [_problem(training, each, *fit) for each in candidates for fit in zip(fits, scalers)]
-    solutions = solve_together(training, _log_loss, problems)
-    weights = np.reshape(solutions, (len(candidates), len(fits), -1))
+    solved = solve_together(training, _log_loss, problems)
+    weights = np.reshape(solved.weights, (len(candidates), len(fits), -1))
     return CrossValidation(
         held_out=held_out_margins(training, dense_tiles, weights, range(len(candidates))),
         refit=lambda candidate: LinearModel.from_unscaled(weights[candidate, -1], scalers[-1]),
+        fit_seconds=solved.seconds.reshape(len(candidates), -1)[:, :-1],
     )

@@ -125,15 +125,18 @@ class SvmSettings(PenalizedSettings):
 class ForestSettings(ModelSettings):
     """A random forest. Both balanced weightings are computed over all training rows.
 
-    MLlib holds the trees in one process. `min_weight_fraction_leaf` bounds them at any number of
-    rows, by default to 100,000 leaves each.
+    Splits are chosen among `max_bins` bins per feature. A tree grows with its rows and has to fit
+    in one process, so `max_samples` bounds the labelled rows that it is fitted on: from a larger
+    training set, every group of trees draws its own random sample of about that size.
     """
 
     n_estimators: int = 50
     max_depth: int = 10
     min_samples_split: int = 5
     min_samples_leaf: int = 1
-    min_weight_fraction_leaf: float = 1e-5
+    min_weight_fraction_leaf: float = 0.0
+    max_bins: int = 12
+    max_samples: int = 2_000_000
     class_weight: str | None = "balanced_subsample"
 
     required = ("n_estimators", "max_depth")
@@ -142,8 +145,9 @@ class ForestSettings(ModelSettings):
     def __post_init__(self) -> None:
         super().__post_init__()
         require_count("max_depth", self.max_depth, most=MAX_TREE_DEPTH)
-        for name in ("n_estimators", "min_samples_split", "min_samples_leaf"):
+        for name in ("n_estimators", "min_samples_split", "min_samples_leaf", "max_samples"):
             require_count(name, getattr(self, name))
+        require_count("max_bins", self.max_bins, least=4)
         share = self.min_weight_fraction_leaf
         in_range = is_number(share) and 0 <= share < 0.5
         require(in_range, "min_weight_fraction_leaf", "from 0 to below 0.5", share)
@@ -162,13 +166,13 @@ MODEL_SETTINGS: dict[str, type[ModelSettings]] = {
 }
 
 
-def grid_candidates(
+def grid_points(
     model: str, fixed_params: Mapping[str, Any], param_grid: Mapping[str, Sequence[Any]]
-) -> list[ModelSettings]:
-    """The different models that a grid describes; names are sorted and the last changes fastest.
+) -> dict[ModelSettings, dict[str, Any]]:
+    """The different models that a grid describes, each with the first combination that gives it.
 
-    Combinations that differ only in what has no effect, such as the solver, or gamma under a
-    linear kernel, are one candidate.
+    Names are sorted and the last changes fastest. Combinations that differ only in what has no
+    effect, such as the solver, or gamma under a linear kernel, are one candidate.
     """
     if model not in MODEL_SETTINGS:
         raise ConfigError(f"unknown model {model!r}; choose from {', '.join(MODEL_SETTINGS)}")
@@ -180,6 +184,15 @@ def grid_candidates(
         is_list = isinstance(values, list | tuple) and len(values) > 0
         require(is_list, f"the grid of {name}", "a list of at least one value", values)
     names = sorted(param_grid)
-    combinations = product(*(param_grid[name] for name in names))
-    candidates = (kind.from_params({**fixed_params, **dict(zip(names, c))}) for c in combinations)
-    return list(dict.fromkeys(candidates))
+    points = {}
+    for values in product(*(param_grid[name] for name in names)):
+        point = dict(zip(names, values))
+        points.setdefault(kind.from_params({**fixed_params, **point}), point)
+    return points
+
+
+def grid_candidates(
+    model: str, fixed_params: Mapping[str, Any], param_grid: Mapping[str, Sequence[Any]]
+) -> list[ModelSettings]:
+    """The settings of the `grid_points`, in their order."""
+    return list(grid_points(model, fixed_params, param_grid))

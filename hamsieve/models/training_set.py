@@ -1,14 +1,13 @@
 """Training rows, laid out and cached once for all the fits that read them."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any, Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsieve.errors import DataError
@@ -40,16 +39,18 @@ class CrossValidation:
 
     `held_out` has one row per training row and candidate: `candidate`, `fold`, `label`, a `score`
     that rises with the belief in spam, and `prediction`. `refit` gives the model of one
-    candidate, fitted on all rows.
+    candidate, fitted on all rows. `fit_seconds[candidate, fold]` is a fit's part of the time that
+    it shared with others.
     """
 
     held_out: DataFrame
     refit: Callable[[int], Classifier]
+    fit_seconds: np.ndarray
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows with `row_id`, `label`, `fold` and `features`, and their statistics."""
+    """Rows with `row_id`, `label`, `fold` and `features`, and their statistics."""
 
     rows: DataFrame
     width: int
@@ -89,15 +90,22 @@ class TrainingSet:
         return rows.withColumn("weight", by_label[F.col("label")])
 
 
-def _count_rows(rows: DataFrame) -> int:
-    label = F.col("label")
-    counts = rows.agg(F.count("*"), F.count_if(label == 0), F.count_if(label == 1))
-    n_rows, n_ham, n_spam = counts.first()
+def _require_two_classes(counts: Mapping[int | None, int]) -> None:
+    n_ham, n_spam = counts.get(0, 0), counts.get(1, 0)
     if not n_ham or not n_spam:
         raise DataError(f"training needs both classes, but has {n_ham} ham and {n_spam} spam rows")
-    if n_ham + n_spam != n_rows:
+    if n_ham + n_spam != sum(counts.values()):
         raise DataError("every training label must be 0 or 1")
-    return n_rows
+
+
+def _known_label() -> Column:
+    return F.when(F.col("label").isin(0, 1), F.col("label"))
+
+
+def _count_rows(rows: DataFrame) -> int:
+    counts = dict(rows.groupBy(_known_label()).count().collect())
+    _require_two_classes(counts)
+    return sum(counts.values())
 
 
 @contextmanager
@@ -129,8 +137,17 @@ def training_set(
     return _cached(rows, n_rows, matrix.width, folds or 1)
 
 
-def stacked_training_set(matrices: Sequence[Matrix]) -> AbstractContextManager[TrainingSet]:
-    """Prepare unrelated matrices, one fold each, so that their models can share passes."""
-    parts = [matrix.rows.withColumn("fold", F.lit(fold)) for fold, matrix in enumerate(matrices)]
-    rows = reduce(DataFrame.unionByName, parts)
-    return _cached(rows, _count_rows(rows), max(each.width for each in matrices), len(matrices))
+def folded_training_set(matrix: Matrix, folds: int) -> AbstractContextManager[TrainingSet]:
+    """Like `training_set`, for rows that have their `fold` already."""
+    return _cached(matrix.rows, _count_rows(matrix.rows), matrix.width, folds)
+
+
+def training_set_in_place(matrix: Matrix) -> TrainingSet:
+    """A stored matrix as it lies, summarised in one scan and neither shuffled nor copied.
+
+    That is enough for a convex fit by MLlib, which needs no order and keeps a cache of its own.
+    """
+    rows = matrix.rows.withColumns({"fold": F.lit(0), "label": _known_label()})
+    summaries = summarize_groups(Matrix(rows, matrix.width), ["fold", "label"])
+    _require_two_classes({label: summary.count for (_, label), summary in summaries.items()})
+    return TrainingSet(rows, matrix.width, 1, 1, summaries)

@@ -41,12 +41,11 @@ class FeatureSummary:
     variance: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    density: np.ndarray
 
     @classmethod
     def of_nothing(cls, width: int) -> "FeatureSummary":
         """The summary of no rows."""
-        return cls(0, *np.zeros((5, width)))
+        return cls(0, *np.zeros((4, width)))
 
     @classmethod
     def pooled(cls, parts: Sequence["FeatureSummary"]) -> "FeatureSummary":
@@ -60,7 +59,6 @@ class FeatureSummary:
             variance=np.average(spreads, axis=0, weights=counts),
             low=np.min([part.low for part in parts], axis=0),
             high=np.max([part.high for part in parts], axis=0),
-            density=np.average([part.density for part in parts], axis=0, weights=counts),
         )
 
     def weighted(self, weight: float) -> "FeatureSummary":
@@ -84,7 +82,6 @@ def _summary(present: dict[int, tuple], width: int) -> FeatureSummary:
         variance=density * (variance + (1 - density) * mean**2),
         low=np.where(has_zero, np.minimum(low, 0), low),
         high=np.where(has_zero, np.maximum(high, 0), high),
-        density=density,
     )
 
 

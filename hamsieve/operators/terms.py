@@ -5,6 +5,7 @@ a filter for empty arrays and pushes it down, which computes every array a secon
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -102,6 +103,20 @@ def with_idf(statistics: DataFrame) -> DataFrame:
     return terms.withColumn("idf", F.log((1 + n_messages) / (1 + F.col("doc_freq"))) + 1)
 
 
+def with_term_counts(
+    rows: DataFrame, words: Column, terms: Sequence[str], ngram_range: tuple[int, int], output: str
+) -> DataFrame:
+    """Add how often each of the `terms` occurs in a row, as cells, without a shuffle."""
+    if not terms:
+        return rows.withColumn(output, F.array().cast("array<struct<idx int, val double>>"))
+    counter = CountVectorizerModel.from_vocabulary(terms, "_terms", "_vector")
+    with_terms = rows.withColumn("_words", words).withColumn(
+        "_terms", terms_of(F.col("_words"), ngram_range)
+    )
+    counts = from_sparse_vector(F.col("_vector")).alias(output)
+    return counter.transform(with_terms).select(*rows.columns, counts)
+
+
 class Term(NamedTuple):
     """A vocabulary entry."""
 
@@ -162,21 +177,14 @@ class Vocabulary:
 
     def with_weights(self, rows: DataFrame, words: Column, output: str) -> DataFrame:
         """Add the TF-IDF weights of each row as cells of unit length, without a shuffle."""
-        if not self.entries:
-            return rows.withColumn(output, F.array().cast("array<struct<idx int, val double>>"))
-        counter = CountVectorizerModel.from_vocabulary(self.terms, "_terms", "_counts")
-        with_terms = rows.withColumn("_words", words).withColumn(
-            "_terms", terms_of(F.col("_words"), self.ngram_range)
-        )
         idf = double_array(entry.idf for entry in self.entries)
         raw, norm = F.col("_raw"), F.col("_norm")
-        counts = from_sparse_vector(F.col("_counts"))
         squares = F.aggregate(raw["val"], F.lit(0.0), lambda total, val: total + val * val)
         # Naming the norm twice keeps the optimizer from moving its sum into the per-cell lambda.
         unit = F.when(norm > 0, map_values(raw, lambda _, val: val / norm)).otherwise(raw)
         return (
-            counter.transform(with_terms)
-            .withColumn("_raw", map_values(counts, lambda idx, count: count * idf[idx]))
+            with_term_counts(rows, words, self.terms, self.ngram_range, "_counts")
+            .withColumn("_raw", map_values(F.col("_counts"), lambda idx, count: count * idf[idx]))
             .withColumn("_norm", F.sqrt(squares))
             .select(*rows.columns, unit.alias(output))
         )

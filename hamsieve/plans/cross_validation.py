@@ -1,18 +1,28 @@
-"""Cross-validation without leakage: each fold relearns vocabulary, scaling and model."""
+"""Cross-validation without leakage: each fold relearns vocabulary, scaling and model.
+
+The texts are counted once, over all terms that any fold has chosen. A fold's weights are derived
+from those counts where they are needed, so the rows are stored once and all fits share each pass.
+"""
 
 import logging
 import statistics
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsieve.concurrency import map_concurrently
-from hamsieve.models.logistic import fit_logistic_per_fold
+from hamsieve.functions.numeric import double_array
+from hamsieve.functions.sparse import map_values
+from hamsieve.models.logistic import fit_logistic_without_each_fold
 from hamsieve.models.settings import LogisticSettings
-from hamsieve.models.training_set import stacked_training_set
+from hamsieve.models.tiles import Features, Tile, Tiling, dense_tiles
+from hamsieve.models.training_set import TrainingSet, folded_training_set
 from hamsieve.operators.featurizer import Featurizer
-from hamsieve.operators.matrix import Matrix
+from hamsieve.operators.matrix import Matrix, summarize_groups
 from hamsieve.operators.metrics import confusion_counts, with_binary_metrics
 from hamsieve.operators.splits import DEFAULT_FOLDS, with_folds
 from hamsieve.sources import storage
@@ -21,6 +31,48 @@ from hamsieve.sources.tables import write_table
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True, eq=False)
+class _FoldWeights:
+    """Turns the counts of the first `n_terms` positions into one fold's unit TF-IDF weights.
+
+    `factors` holds the idf of the fold's terms, 0 for other terms and 1 for hand-made features.
+    """
+
+    factors: np.ndarray
+    n_terms: int
+
+    @classmethod
+    def of(cls, fitted: Featurizer, terms: list[str]) -> "_FoldWeights":
+        idf = {entry.term: entry.idf for entry in fitted.vocabulary.entries}
+        factors = [idf.get(term, 0.0) for term in terms] + [1.0] * len(fitted.handmade_names)
+        return cls(np.array(factors), len(terms))
+
+    def tiles(self, features: Features, dtype: type) -> Iterator[Tile]:
+        for tile in dense_tiles(features, dtype):
+            terms = tile.values[:, : tile.columns.searchsorted(self.n_terms)]
+            terms *= self.factors[tile.columns[: terms.shape[1]]].astype(dtype)
+            norms = np.linalg.norm(terms, axis=1, keepdims=True)
+            terms /= np.where(norms > 0, norms, 1)
+            yield tile
+
+    def view(self, training: TrainingSet) -> tuple[TrainingSet, Tiling]:
+        factors, cells, norm = double_array(self.factors), F.col("features"), F.col("norm")
+
+        def add_square(total: Column, cell: Column) -> Column:
+            return total + F.when(cell.idx < self.n_terms, cell.val * cell.val).otherwise(0)
+
+        def to_unit(idx: Column, val: Column) -> Column:
+            return F.when(idx < self.n_terms, val / norm).otherwise(val)
+
+        rows = (
+            training.rows.withColumn("features", map_values(cells, lambda at, n: n * factors[at]))
+            .withColumn("norm", F.sqrt(F.aggregate(cells, F.lit(0.0), add_square)))
+            .withColumn("features", F.when(norm > 0, map_values(cells, to_unit)).otherwise(cells))
+        )
+        summaries = summarize_groups(Matrix(rows, training.width), ["fold", "label"])
+        return replace(training, rows=rows, summaries=summaries), self.tiles
+
+
 def _report(scores: DataFrame, path: str) -> None:
     per_fold = with_binary_metrics(confusion_counts(scores, ["fold"])).select("fold", "f1")
     values = [f1 for _, f1 in sorted(per_fold.collect())]
@@ -41,20 +93,20 @@ def cross_validate_texts(
     The scores are stored and returned; each fold's spam F1 is reported in `f1.json`.
     """
     rows = with_folds(messages, "label", folds)
-    versions = map_concurrently(
-        messages.sparkSession,
-        lambda fitted: Matrix(fitted.transform(rows), fitted.width),
-        featurizer.fit_without_each_fold(rows, folds),
-    )
-    seen = [version.where(F.col("fold") != fold) for fold, version in enumerate(versions)]
-    with stacked_training_set(seen) as training:
-        models = fit_logistic_per_fold(training, settings)
-    parts = [
-        models[fold]
-        .transform(version.rows.where(F.col("fold") == fold))
-        .select("row_id", "label", "fold", "score", "prediction")
-        for fold, version in enumerate(versions)
-    ]
-    scores = write_table(reduce(DataFrame.union, parts), f"{folder}/scores")
+    fitted = featurizer.fit_without_each_fold(rows, folds)
+    terms = sorted({term for each in fitted for term in each.vocabulary.terms})
+    width = len(terms) + len(featurizer.handmade_names)
+    with folded_training_set(Matrix(featurizer.count_terms(rows, terms), width), folds) as training:
+        views = map_concurrently(
+            messages.sparkSession, lambda each: _FoldWeights.of(each, terms).view(training), fitted
+        )
+        models = fit_logistic_without_each_fold(training, settings, views)
+        parts = [
+            models[fold]
+            .transform(view.rows.where(F.col("fold") == fold))
+            .select("row_id", "label", "fold", "score", "prediction")
+            for fold, (view, _) in enumerate(views)
+        ]
+        scores = write_table(reduce(DataFrame.union, parts), f"{folder}/scores")
     _report(scores, f"{folder}/f1.json")
     return scores

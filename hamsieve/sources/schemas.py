@@ -13,6 +13,7 @@ TABLES = {
         "row_id bigint, v1 string, v2 string, unnamed_2 string, unnamed_3 string, unnamed_4 string"
     ),
     "sms_csv_files": "file_id bigint, file_name string, csv_text string",
+    "sms_export_blocks": "block_id bigint, file_id bigint, block_no bigint, content binary",
     "sms_feed": (
         "delivery_id bigint, row_id bigint, v1 string, v2 string, "
         "sent_at timestamp, arrived_at timestamp"

@@ -5,7 +5,9 @@ manifests, model descriptions and reports of a few kilobytes.
 """
 
 import json
+import re
 import uuid
+from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +71,21 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_text(spark, path, json.dumps(document, indent=2) + "\n")
 
 
+def _yaml_lines(document: Mapping[str, Any]) -> Iterator[str]:
+    for key, value in document.items():
+        if isinstance(value, Mapping) and value:
+            yield f"{key}:\n"
+            yield from (f"  {line}" for line in _yaml_lines(value))
+        else:
+            # JSON values are YAML too, but older readers want a point before an exponent.
+            yield f"{key}: {re.sub(r'^(-?\d+)e', r'\1.0e', json.dumps(value))}\n"
+
+
+def write_yaml(spark: SparkSession, path: str, document: Mapping[str, Any]) -> None:
+    """Write nested settings or results, whose keys are plain names, as a YAML file."""
+    write_text(spark, path, "".join(_yaml_lines(document)) or "{}\n")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON file."""
     return json.loads(read_text(spark, path))
@@ -83,6 +100,18 @@ def publish_json(spark: SparkSession, path: str, document: Any) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
+def publish_version(spark: SparkSession, stem: str, document: Any) -> None:
+    """Publish `stem_000001.json` or the next number; readers see the one before until then."""
+    latest = last_match(spark, f"{stem}_*.json")
+    number = int(latest.removesuffix(".json").rpartition("_")[2]) + 1 if latest else 1
+    publish_json(spark, f"{stem}_{number:06}.json", document)
+
+
+def read_version(spark: SparkSession, stem: str) -> Any:
+    """The document that `publish_version` published last."""
+    return read_json(spark, last_match(spark, f"{stem}_*.json") or f"{stem}.json")
+
+
 def _files(spark: SparkSession, path: str) -> DataFrame:
     if last_match(spark, path) is None:
         raise MissingInputError(f"{path} does not exist")
@@ -90,12 +119,16 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return files.drop("content")
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Spark's own listing of the files at `path`, sorted and spelled as in `_metadata.file_path`.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's own listing of `path` as a table of `file_name`, spelled as in `_metadata.file_path`.
 
-    Unlike a scan, it includes files of no bytes.
+    Unlike a scan, it includes files of no bytes. The names never leave the JVM.
     """
-    return sorted(uri.replace(":///", ":/", 1) for uri in _files(spark, path).inputFiles())
+    as_sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
+    names = as_sequence(_files(spark, path)._jdf.inputFiles())
+    as_strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(names, as_strings).toDF(), spark)
+    return listing.select(F.regexp_replace("value", "^([^/]+:)///", "$1/").alias("file_name"))
 
 
 def largest_file_size(spark: SparkSession, path: str) -> int:
