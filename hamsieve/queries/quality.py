@@ -7,7 +7,7 @@ from hamsieve.functions.cleaning import clean_sms, clean_text
 from hamsieve.operators import frequencies, quality
 from hamsieve.operators.csv_exports import file_verdicts, parse_files
 from hamsieve.operators.splits import sample_rows
-from hamsieve.plans.csv_intake import ingest_uploads
+from hamsieve.plans.csv_intake import ingest_blocks, ingest_uploads
 from hamsieve.plans.exploration import SAMPLE_SIZE
 from hamsieve.plans.preprocessing import read_processed_csv, report_text_quality
 from hamsieve.queries.inputs import lowered_export, text_table
@@ -22,6 +22,12 @@ def ingest_csv_files(spark: SparkSession, data_dir: str, output: str | None = No
     return ingest_uploads(uploads, output or scratch_folder(spark, "csv_intake"))
 
 
+def ingest_csv_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the records of CSV exports of any size, given as blocks of bytes, as one table."""
+    blocks = read_table(spark, data_dir, "sms_export_blocks")
+    return ingest_blocks(blocks, output or scratch_folder(spark, "csv_intake"))
+
+
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every upload a verdict, and tell whether it meets the strict null rule."""
     return file_verdicts(parse_files(text_table(spark, data_dir, "sms_csv_files")))

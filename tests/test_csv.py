@@ -1,15 +1,19 @@
 """CSV uploads, CSV folders and CSV data sets. The damaged files are made up for these tests."""
 
 import random
+from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from hamsieve.errors import MissingInputError
+from hamsieve.errors import DataError, MissingInputError
 from hamsieve.plans.csv_intake import ingest_csv_folder
+from hamsieve.plans.ingestion import load_export
 from hamsieve.queries import quality
-from hamsieve.sources import csv_folders
+from hamsieve.sources import csv_chunks, csv_folders
 from hamsieve.sources.datasets import read_sets, write_sets
+from hamsieve.sources.schemas import TABLES
 from hamsieve.sources.tables import small_table
 from tests import brute_force
 from tests.odd_rows import CSV_FILES
@@ -63,10 +67,11 @@ def test_ingesting_twice_stores_each_record_once_and_quarantines_the_rest(
 @pytest.mark.parametrize("max_whole_file_bytes", [10**9, 0], ids=["whole", "in chunks"])
 def test_a_folder_reads_like_uploads(spark, tmp_path, monkeypatch, max_whole_file_bytes):
     monkeypatch.setattr(csv_folders, "MAX_WHOLE_FILE_BYTES", max_whole_file_bytes)
-    monkeypatch.setattr(csv_folders, "LINES_PER_CHUNK", 3)
+    monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", 20)
     quoted = "".join('ham,"' + cell.replace('"', '""') + '"\r\n' for cell in jumbles(150, 30))
     texts = [
         *(text for text in CSV_FILES if text is not None and len(text) < 1000),
+        "\ufeff\ufeffv1,v2\nham,a\n",
         *("v1,v2,,\n" + body for body in jumbles(60, 25)),
         "v1,v2\n" + quoted + 'spam,"' + "spans, blocks\n" * 60 + '"\nham,last',
     ]
@@ -84,6 +89,67 @@ def test_a_folder_reads_like_uploads(spark, tmp_path, monkeypatch, max_whole_fil
     assert_same_rows(messages, expected_records(dict(enumerate(texts))))
 
 
+@pytest.mark.parametrize("max_whole_file_bytes", [10**9, 0], ids=["whole", "in chunks"])
+def test_a_latin_1_file_is_rejected_with_a_warning_unless_it_is_expected(
+    spark, tmp_path, monkeypatch, caplog, max_whole_file_bytes
+):
+    monkeypatch.setattr(csv_folders, "MAX_WHOLE_FILE_BYTES", max_whole_file_bytes)
+    source, output = tmp_path / "exports", f"{tmp_path}/out"
+    source.mkdir()
+    (source / "a.csv").write_bytes("v1,v2\nspam,win £500 café\n".encode("latin-1"))
+    (source / "b.csv").write_text("v1,v2\nham,plain\n")
+    plain, accented = (1, 0, "ham", "plain"), (0, 0, "spam", "win £500 café")
+    assert_same_rows(ingest_csv_folder(spark, str(source), output), [plain])
+    assert "1 x bad_encoding" in caplog.text
+    assert_same_rows(ingest_csv_folder(spark, str(source), output, "latin-1"), [plain, accented])
+
+
+def test_an_export_without_its_text_column_is_refused_for_that_reason(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("v1,text\nham,a\n")
+    with pytest.raises(DataError, match="no column v1 or v2"):
+        load_export(spark, f"{tmp_path}/export.csv", "csv", f"{tmp_path}/out")
+
+
+def in_blocks(spark, files: list[bytes]):
+    """The files cut at random places, some of them twice."""
+    draw, rows = random.Random(8), []
+    for file_id, data in enumerate(files):
+        cuts = sorted(draw.choices(range(len(data) + 1), k=len(data) // 2))
+        for number, (start, end) in enumerate(pairwise([0, *cuts, len(data)])):
+            rows.append((len(rows), file_id, 5 * (number // 2), data[start:end]))
+    return small_table(spark, draw.sample(rows, len(rows)), TABLES["sms_export_blocks"])
+
+
+def test_blocks_may_end_anywhere(spark, monkeypatch):
+    monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", 1)
+    texts = [text for text in CSV_FILES if text is not None and len(text) < 1000]
+    texts += ["\ufeffv1,v2,,\r\n" + body for body in jumbles(300, 25)]
+    files = [*map(str.encode, texts), b"v1,v2\nham,a\nham,caf\xe9\n"]
+    messages, statuses = csv_chunks.parse_blocks(in_blocks(spark, files))
+    verdicts = [brute_force.read_csv(text)[0] for text in texts]
+    assert_same_rows(statuses, enumerate([*verdicts, "bad_encoding"]))
+    assert_same_rows(messages, expected_records(dict(enumerate(texts))))
+
+
+def test_distant_stray_quotes_do_not_gather_a_file_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", 20)
+    monkeypatch.setattr(csv_chunks, "MAX_RECORD_BYTES", 100)
+    body = b"ham,a\n" * 200 + b'ham,7"\n'
+    files = [b'v1,v2\nham,"5\n' + body, b'v1,v2\nham,5"\n' + body]
+    messages, statuses = csv_chunks.parse_blocks(in_blocks(spark, files))
+    assert_same_rows(statuses, [(0, "record_too_long"), (1, "ok")])
+    assert messages.count() == 202
+
+
+def test_the_sample_blocks_give_the_records_of_their_files(spark, tables):
+    files = defaultdict(bytes)
+    for block in sorted(records(tables, "sms_export_blocks"), key=lambda row: row["block_no"]):
+        files[block["file_id"]] += block["content"]
+    texts = {file_id: data.decode(errors="ignore") for file_id, data in files.items()}
+    valid = {file_id: text for file_id, text in texts.items() if text.encode() == files[file_id]}
+    assert_same_rows(quality.ingest_csv_folder(spark, tables), expected_records(valid))
+
+
 def test_a_missing_source_is_reported(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         ingest_csv_folder(spark, f"{tmp_path}/nowhere", f"{tmp_path}/out")
