@@ -1,16 +1,16 @@
 """Text cleaning: fold to ASCII, mask entities, drop punctuation and spell out shorthand.
 
-Everything here runs in the JVM. Rules apply in the order listed, each to the result of the one
-before, and a null text counts as empty.
-
-Spark cannot tell that the call to ICU is deterministic. Filter rows before cleaning them, and give
-a cleaned text a column of its own before aggregating or joining on it.
+Rules apply in the order listed, each to the result of the one before, and a null text counts as
+empty. Only texts with other characters than ASCII leave the JVM, to be normalised by Arrow.
 """
 
 from collections.abc import Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from hamsieve.functions.characters import ascii_regex, is_ascii, or_empty
 
@@ -45,17 +45,18 @@ ABBREVIATIONS = {
 }
 
 
-def _nfkd(text: Column) -> Column:
-    """Spark SQL has no normalisation function, but it ships ICU and can call static methods."""
-    return F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(True)
-    )
+@F.arrow_udf(StringType())
+def _to_nfkd(texts: pa.Array) -> pa.Array:
+    return pc.utf8_normalize(texts, "NFKD")
+
+
+def _nfkd_unless_ascii(text: Column) -> Column:
+    return _to_nfkd(F.when(~is_ascii(text), F.make_valid_utf8(text)))
 
 
 def decompose(text: Column) -> Column:
     """The text in Unicode form NFKD."""
-    text = or_empty(text)
-    return F.when(is_ascii(text), text).otherwise(_nfkd(text))
+    return F.coalesce(_nfkd_unless_ascii(text), or_empty(text))
 
 
 def drop_non_ascii(text: Column) -> Column:
@@ -68,11 +69,10 @@ def fold_to_ascii(text: Column, *, lowercase: bool = True, keep_currency: bool =
 
     With `keep_currency`, the other currency signs become `$` instead of vanishing.
     """
-    text = or_empty(text)
-    decomposed = _nfkd(text)
+    decomposed = _nfkd_unless_ascii(text)
     if keep_currency:
         decomposed = F.regexp_replace(decomposed, f"[{OTHER_CURRENCY_SIGNS}]", r"\$")
-    folded = F.when(is_ascii(text), text).otherwise(drop_non_ascii(decomposed))
+    folded = F.coalesce(drop_non_ascii(decomposed), or_empty(text))
     return F.lower(folded) if lowercase else folded
 
 

@@ -26,10 +26,15 @@ def test_raw_text_becomes_a_vector_in_one_stage_that_cleans_it_once(spark, table
     processed = TextPreparer(ENGLISH).transform(read_table(spark, tables, "sms_raw"), "v2")
     plan = plan_of(featurizer.transform(processed).select("row_id", "features"))
     assert "Exchange" not in plan and "BatchEvalPython" not in plan
-    assert plan.count("Normalizer") == plan.count("ArrowEvalPython") == 1
+    assert (plan.count("_to_nfkd"), plan.count("ArrowEvalPython")) == (1, 2)
     assert "ReadSchema: struct<row_id:bigint,v2:string>" in plan
 
 
+def test_a_filter_after_cleaning_reaches_the_scan(spark, tables):
+    cleaned = TextPreparer(ENGLISH).transform(read_table(spark, tables, "sms_raw"), "v2")
+    assert "EqualTo(row_id,5)]" in plan_of(cleaned.where("row_id = 5"))
+
+
 def test_a_norm_is_computed_per_message_and_not_per_cell(spark, tables):
     prepared = read_table(spark, tables, "sms_prepared")
     plan = plan_of(Featurizer(ENGLISH, 10).fit(prepared).transform(prepared))
