@@ -12,6 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hamsieve.sources.merged_table import MergedTable
 from hamsieve.sources.schemas import TABLES
 
+# Streams remember every delivery they have seen, which must not live on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -23,15 +31,25 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
+) -> StreamingQuery:
+    """A query copies the session's settings when it starts; those made by the user are kept."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def start_appending(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
     """Append a stream to the job's table."""
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/table")
-    return _start(writer, folder, interval)
+    return _start(rows.sparkSession, writer, folder, interval)
 
 
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,4 +73,5 @@ def start_merging(
             # The table has this batch already, but the stream's state only advances if it runs.
             batch.write.format("noop").mode("append").save()
 
-    return _start(rows.writeStream.outputMode(output_mode).foreachBatch(merge), folder, interval)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(merge)
+    return _start(rows.sparkSession, writer, folder, interval)

@@ -15,6 +15,7 @@ from hamsieve.operators.terms import (
     term_statistics,
     with_idf,
 )
+from hamsieve.sources import storage
 from hamsieve.sources.merged_table import MergedTable, add_up, keep_latest
 from hamsieve.sources.schemas import TRAIN
 from hamsieve.streaming.connectors import start_merging
@@ -94,8 +95,19 @@ def refresh_vocabulary(
     size: int = DEFAULT_VOCABULARY_SIZE,
     ngram_range: tuple[int, int] = DEFAULT_NGRAM_RANGE,
 ) -> Vocabulary:
-    """The vocabulary of all training messages so far, without reading any of them again."""
-    return Vocabulary.from_statistics(_term_table(spark, folder).read(), size, ngram_range)
+    """Choose the vocabulary of all training messages so far, without reading any of them again.
+
+    It is stored in the job's folder and replaces the earlier one all at once. The statistics keep
+    every term, so one that an earlier refresh left out can still enter, with its full counts.
+    """
+    vocabulary = Vocabulary.from_statistics(_term_table(spark, folder).read(), size, ngram_range)
+    storage.publish_version(spark, f"{folder}/vocabulary/vocabulary", vocabulary.to_document())
+    return vocabulary
+
+
+def read_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
+    """The vocabulary that `refresh_vocabulary` stored last."""
+    return Vocabulary.from_document(storage.read_version(spark, f"{folder}/vocabulary/vocabulary"))
 
 
 def _metrics_table(spark: SparkSession, folder: str) -> MergedTable:

@@ -120,7 +120,11 @@ def test_term_statistics_add_up(session, duck, replay):
     folder = replay("sms_prepared", statistics.start_term_statistics, repeats=False)
     found = statistics.read_term_statistics(session, folder)
     assert_matches_sql(found, duck, features_sql.TERM_STATISTICS)
-    vocabulary = statistics.refresh_vocabulary(session, folder).to_table(session)
+    assert len(statistics.refresh_vocabulary(session, folder, size=3).terms) == 3
+    assert statistics.refresh_vocabulary(session, folder) == statistics.read_vocabulary(
+        session, folder
+    )
+    vocabulary = statistics.read_vocabulary(session, folder).to_table(session)
     assert_matches_sql(vocabulary, duck, features_sql.TFIDF_VOCABULARY)
 
 
@@ -137,3 +141,6 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(session, tmp_path):
     query.awaitTermination()
     assert_same_rows(read_appended(session, str(tmp_path)), zip(range(10)))
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
+    # The session asks for no state store, and is left that way.
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert "HDFS" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
