@@ -62,6 +62,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.roc_curve(_thresholds(spark, data_dir), MODEL_KEYS)
 
 
+def choose_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score from which to block messages for the best F1, beside the F1 of the default cut."""
+    return curves.best_thresholds(_thresholds(spark, data_dir), MODEL_KEYS)
+
+
 def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sigmoid that turns each model's held-out margins into spam probabilities."""
     return fit_sigmoids(logged_margins(read_table(spark, data_dir, "prediction_log")), MODEL_KEYS)

@@ -91,6 +91,18 @@ UNION
 SELECT run_id, model, 0, NULL, 1, 0 FROM ({_SCORES})
 """
 
+CHOOSE_THRESHOLD = f"""
+SELECT run_id, model, score AS threshold, hits::BIGINT AS tp, (n_flagged - hits)::BIGINT AS fp,
+       (n_spam - hits)::BIGINT AS fn, (n_ham - fp)::BIGINT AS tn, tp / n_flagged AS "precision",
+       tp / n_spam AS recall, 2 * tp / (2 * tp + fp + fn) AS f1,
+       2 * count(*) FILTER (score > 0.5 AND label = 1) OVER whole
+           / (count(*) FILTER (score > 0.5) OVER whole + n_spam) AS default_f1
+FROM ({_FLAGGED})
+WHERE n_spam > 0
+WINDOW whole AS (PARTITION BY run_id, model)
+QUALIFY row_number() OVER (whole ORDER BY f1 DESC, score DESC) = 1
+"""
+
 ROC_CURVE = f"""
 SELECT run_id, model, n_flagged, score AS threshold,
        (n_flagged - hits) / nullif(n_ham, 0) AS fpr, hits / nullif(n_spam, 0) AS tpr
