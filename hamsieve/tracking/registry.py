@@ -5,15 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hamsieve.operators.splits import DEFAULT_FOLDS
 from hamsieve.sources.merged_table import MergedTable, keep_latest
 from hamsieve.tracking.searches import best_candidates
 
 _VERSION_COLUMNS = ("run_id", "started_at", "best_score", "best_params")
 
 
-def model_versions(fits: DataFrame, runs: DataFrame) -> DataFrame:
+def model_versions(fits: DataFrame, runs: DataFrame, folds: int = DEFAULT_FOLDS) -> DataFrame:
     """One version per search that has a winner and belongs to a known run."""
-    known = best_candidates(fits).join(runs.select("run_id", "started_at"), "run_id")
+    known = best_candidates(fits, folds).join(runs.select("run_id", "started_at"), "run_id")
     return known.select("model", *_VERSION_COLUMNS)
 
 
