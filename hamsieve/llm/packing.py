@@ -61,10 +61,8 @@ def cut_pieces(
     require_count("capacity", capacity)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in bounded_batches(batches, BATCH_BYTES):
-            encoder = encoder or vocabulary.encoder()
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = vocabulary.encoder().encode(batch["text"])
             sizes = np.diff(offsets)
             counts = -(-sizes // capacity)
             doc, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)

@@ -66,10 +66,9 @@ def write_token_store(
     require_columns(docs, ["doc_id", "text"], "the documents")
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = None, 0
+        written = 0
         for batch in bounded_batches(batches, BATCH_BYTES):
-            encoder = encoder or vocabulary.encoder()
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = vocabulary.encoder().encode(batch["text"])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

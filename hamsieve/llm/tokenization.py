@@ -1,4 +1,4 @@
-"""Token ids from a file of the `tokenizers` library, computed once per distinct word of a task.
+"""Token ids from a file of the `tokenizers` library, computed once per word and worker.
 
 Most tokenizers never join a word to the space or the full stop after it. Texts can then be cut at
 those places and the pieces looked up, and since words repeat, the tokenizer sees about a tenth of
@@ -19,9 +19,10 @@ from tokenizers import Tokenizer
 
 from hamsieve.errors import ConfigError
 from hamsieve.llm.batches import MEGABYTE, offsets_of, ranges, strings_at, utf8_bytes
+from hamsieve.llm.workers import PerWorker
 from hamsieve.sources import storage
 
-BATCH_BYTES = 4 * MEGABYTE
+BATCH_BYTES = 8 * MEGABYTE
 MAX_CACHE_BYTES = 48 * MEGABYTE
 _PIECES_PER_CALL = 256
 
@@ -52,7 +53,7 @@ def _piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes the batches of one task, remembering the ids of the pieces it has seen."""
+    """Encodes batches of texts, remembering the ids of the pieces it has seen."""
 
     def __init__(self, definition: str, end_id: int):
         self._end_id = end_id
@@ -112,12 +113,12 @@ class Vocabulary:
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         is_local = not urlparse(path).scheme
         definition = Path(path).read_text("utf-8") if is_local else storage.read_text(spark, path)
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._encoder = PerWorker(spark, lambda: Encoder(definition, end_id))
         self.end_id = end_id
 
     def encoder(self) -> Encoder:
-        """A new encoder, for use inside one task."""
-        return Encoder(self._definition.value, self.end_id)
+        """The encoder of the worker that runs the calling task."""
+        return self._encoder.get()
 
 
 def ids_crc32(ids: Column) -> Column:
