@@ -100,7 +100,8 @@ def find_boilerplate(
 
     A null text stays null, and a text of nothing but boilerplate becomes empty. Texts of any length
     are read whole. A null site is not counted, but its documents are cleaned. Repeated rows each
-    get a row, a null `doc_id` is passed on and other columns are ignored. No documents give no rows.
+    get a row, a null `doc_id` is passed on and other columns are ignored. No documents give no
+    rows.
     """
     removed = F.coalesce("removed_lines", F.array())
     return _cleaned(docs, settings).select(

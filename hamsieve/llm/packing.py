@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hamsieve.errors import DataError
 from hamsieve.llm.batches import bounded_batches, offsets_of, ranges
-from hamsieve.llm.corpus import scratch_table, whole_text
+from hamsieve.llm.corpus import MAX_BROADCAST_VALUES, scratch_table, whole_text
 from hamsieve.llm.tokenization import BATCH_BYTES, Vocabulary
 from hamsieve.operators.checks import require_columns
 from hamsieve.sources.scratch import checkpoint
@@ -161,6 +161,8 @@ def pack(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> Da
     if fitting < count:
         raise DataError(f"every piece must have a length from 1 to {settings.capacity}")
     places = _place(stored.select("item", "size"), count, settings)
+    if count <= MAX_BROADCAST_VALUES:
+        places = F.broadcast(places)
     return stored.join(places, "item").select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 
@@ -176,9 +178,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def packing_plan(
-    docs: DataFrame, vocabulary: Vocabulary, settings: PackingSettings = PackingSettings()
+def pack_documents(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    settings: PackingSettings = PackingSettings(),
+    with_ids: bool = True,
 ) -> DataFrame:
-    """`cut_pieces` and `pack`, with each piece's ids reduced to their checksum `ids_crc32`."""
-    pieces = cut_pieces(docs, vocabulary, settings.capacity)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), settings)
+    """`cut_pieces` and `pack`, with the checksum `ids_crc32` of every piece.
+
+    Without the ids the result is only a plan, and no tokens are stored or moved.
+    """
+    pieces = cut_pieces(docs, vocabulary, settings.capacity).withColumn("ids_crc32", F.crc32("ids"))
+    return pack(pieces if with_ids else pieces.drop("ids"), settings)

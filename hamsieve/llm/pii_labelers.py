@@ -116,7 +116,7 @@ LABELERS = {
 
 
 def evidence(span: Column) -> Column:
-    """The votes of the `LABELERS`, then the span's length, digits, case and separators, as 0 to 3."""
+    """The votes of the `LABELERS`, then the length, digits, case and separators, as 0 to 3."""
     value, length = span.value, F.length(span.value)
     shape = (
         F.least(F.floor(length / 10), F.lit(3)),

@@ -7,7 +7,7 @@ from hamsieve.llm.corpus import read_corpus_table
 from hamsieve.llm.decontamination import find_contamination
 from hamsieve.llm.licenses import scan_licenses
 from hamsieve.llm.line_dedup import find_boilerplate
-from hamsieve.llm.packing import packing_plan
+from hamsieve.llm.packing import pack_documents
 from hamsieve.llm.pii import find_personal_data
 from hamsieve.llm.pii_candidates import BASE_KINDS
 from hamsieve.llm.quality import judge_quality
@@ -55,7 +55,7 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens."""
-    return packing_plan(_documents(spark, data_dir), packing_vocabulary(spark))
+    return pack_documents(_documents(spark, data_dir), packing_vocabulary(spark), with_ids=False)
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

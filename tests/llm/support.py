@@ -58,7 +58,8 @@ ODD_ROWS = [
 def documents(spark: SparkSession, rows: Iterable) -> DataFrame:
     """A table of documents from texts, which are numbered, or from rows that may be short."""
     rows = [row if isinstance(row, tuple) else (at, row, "en", "s") for at, row in enumerate(rows)]
-    return small_table(spark, [(*row, *[None] * (5 - len(row))) for row in rows], TABLES["documents"])
+    padded = [(*row, *[None] * (5 - len(row))) for row in rows]
+    return small_table(spark, padded, TABLES["documents"])
 
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def test_every_item_goes_into_the_fullest_bin_with_room(sizes):
 
 
 def test_odd_rows_are_cut_and_packed_into_the_fewest_sequences(spark, odd_documents):
-    rows = packing.packing_plan(odd_documents, queries.packing_vocabulary(spark)).collect()
+    vocabulary = queries.packing_vocabulary(spark)
+    rows = packing.pack_documents(odd_documents, vocabulary, with_ids=False).collect()
     expected = [piece for row in ODD_ROWS for piece in brute_force.pieces(*row[:2])]
     assert_same_rows([row[:5] for row in rows], expected)
     lengths = sequence_lengths(rows)
@@ -73,7 +74,7 @@ def test_sequences_hold_the_ids_of_their_documents(spark):
 
 
 def test_no_documents_and_unusable_lengths(spark, no_documents):
-    assert packing.packing_plan(no_documents, queries.packing_vocabulary(spark)).collect() == []
+    assert packing.pack_documents(no_documents, queries.packing_vocabulary(spark)).collect() == []
     for length in (None, 0, 11):
         with pytest.raises(DataError, match="from 1 to 10"):
             packed(spark, [length], capacity=10)

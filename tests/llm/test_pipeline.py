@@ -36,7 +36,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
 
     expected = [*clean.items(), (None, prose(700, 50))]
     pieces = [piece for row in expected for piece in brute_force.pieces(*row)]
-    assert_same_rows(packed.drop("sequence_id", "offset"), pieces)
+    assert_same_rows(packed.drop("ids", "sequence_id", "offset"), pieces)
+    assert packed.where("crc32(ids) = ids_crc32").count() == len(pieces)
     kept = spark.read.parquet(f"{tmp_path}/decontamination")
     assert kept.dtypes == documents(spark, []).dtypes
     assert kept.where("n_chars = length(text)").count() == len(expected)

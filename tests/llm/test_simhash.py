@@ -54,8 +54,8 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(odd_documents, without
 def test_splitting_crowded_buckets_loses_no_link(spark):
     draw = random.Random(4)
     centre = draw.getrandbits(64)
-    flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randint(3, 6))) for _ in range(900))
-    values = [(centre ^ flipped) - 2**63 for flipped in flips]
+    flips = (draw.sample(range(64), draw.randint(3, 6)) for _ in range(900))
+    values = [(centre ^ sum(1 << bit for bit in bits)) - 2**63 for bits in flips]
     rows = small_table(spark, zip(values), "fingerprint long")
     edges = link_fingerprints(rows, SimHashSettings(bucket_size=120)).collect()
     links = [(values[one], values[other]) for one, other in brute_force.close_pairs(values, 4)]
