@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hamsieve.llm.corpus import read_corpus_table
 from hamsieve.llm.decontamination import drop_contaminated
 from hamsieve.llm.line_dedup import remove_boilerplate
-from hamsieve.llm.packing import packing_plan
+from hamsieve.llm.packing import pack_documents
 from hamsieve.llm.quality import drop_low_quality
 from hamsieve.llm.queries import packing_vocabulary
 from hamsieve.llm.simhash import SimHashSettings, drop_near_duplicates
@@ -39,8 +39,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 2,048; one row per piece of a document."""
-    return packing_plan(docs, packing_vocabulary(spark))
+    """Place the documents' tokens in sequences of 2,048; one row per piece, with its ids."""
+    return pack_documents(docs, packing_vocabulary(spark))
 
 
 STAGES = [
