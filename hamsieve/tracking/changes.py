@@ -34,8 +34,8 @@ def changes_between_runs(runs: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per run and setting or metric that was `added`, `removed` or `changed`.
 
     Runs follow each other by `started_at` and then `run_id`; those whose parameters cannot be read
-    are passed over. `entries` are numeric metric entries. Numbers are compared by value, so 1 equals
-    1.0, and `delta` is the new number minus the old.
+    are passed over. `entries` are numeric metric entries. Numbers are compared by value, so 1
+    equals 1.0, and `delta` is the new number minus the old.
     """
     parsed = checkpoint(with_leaves(runs, "params_json", "leaves").drop("params_json"))
     parsed = parsed.where(F.isnotnull("leaves"))
