@@ -13,6 +13,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,8 +23,8 @@ from hamsieve.llm.batches import MEGABYTE, offsets_of, ranges, strings_at, utf8_
 from hamsieve.llm.workers import PerWorker
 from hamsieve.sources import storage
 
-BATCH_BYTES = 8 * MEGABYTE
-MAX_CACHE_BYTES = 48 * MEGABYTE
+BATCH_BYTES = 3 * MEGABYTE
+MAX_CACHE_BYTES = 40 * MEGABYTE
 _PIECES_PER_CALL = 256
 
 # Shows whether a tokenizer gives the same ids for the pieces of a text as for the whole.
@@ -86,20 +87,30 @@ class Encoder:
             ids.append(encoded.ids)
         return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(sizes)
 
-    def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where the pieces are in the cache, after encoding those that it lacks."""
         if self._pieces.nbytes + self._ids.nbytes + self._offsets.nbytes > MAX_CACHE_BYTES:
             self._forget()
-        data, text_offsets = utf8_bytes(texts)
-        cuts, known = _piece_offsets(data, text_offsets), len(self._pieces)
-        # Known pieces come first and so keep their numbers.
-        numbered = pa.concat_arrays([self._pieces, strings_at(data, cuts)]).dictionary_encode()
-        new_ids, new_offsets = self._encode_each(numbered.dictionary[known:])
-        self._pieces = numbered.dictionary
+        # Looking the cache up in the batch keeps the hash table as small as the batch.
+        wanted = pc.index_in(self._pieces, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+
+        new_ids, new_offsets = self._encode_each(new)
+        self._pieces = pa.concat_arrays([self._pieces, new])
         self._offsets = np.concatenate([self._offsets, new_offsets[1:] + len(self._ids)])
         self._ids = np.concatenate([self._ids, new_ids])
+        pa.default_memory_pool().release_unused()
+        return places
 
-        pieces = numbered.indices.to_numpy()[known:]
-        sizes = np.diff(self._offsets)[pieces]
+    def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, text_offsets = utf8_bytes(texts)
+        cuts = _piece_offsets(data, text_offsets)
+        numbered = strings_at(data, cuts).dictionary_encode()
+        pieces = self._places_of(numbered.dictionary)[numbered.indices.to_numpy()]
+        sizes = self._offsets[pieces + 1] - self._offsets[pieces]
         ids = self._ids[ranges(self._offsets[pieces], sizes)]
         return ids, offsets_of(sizes)[cuts.searchsorted(text_offsets)]
 
