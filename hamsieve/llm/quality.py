@@ -5,6 +5,7 @@ symbols than a newspaper. So a document is held against quantiles of its own lan
 taken from mergeable sketches (Greenwald and Khanna, 2001) over all documents.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -75,32 +76,58 @@ class QualitySettings:
         require_count("accuracy", self.accuracy)
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in a window that occurs more than once."""
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose `key` another entry has too. Sorting must bring equal keys together."""
 
-    def repeated_starts(ordered: Column) -> Column:
+    def twins(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry.window.isin(F.get(ordered, at - 1).window, F.get(ordered, at + 1).window)
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+        return F.filter(ordered, has_twin)
 
-    def covered(starts: Column) -> Column:
-        gains = F.transform(
-            starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))
-        )
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+    return let(F.sort_array(entries), twins)
 
-    placed = F.transform(windows, lambda it, at: F.struct(it.alias("window"), at.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of every `width` consecutive words, a power of two, from those of their halves."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = width // 2
 
-def _repeat_words(words: Column) -> Column:
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS),
-        lambda start: F.concat_ws(" ", *(words[start + at] for at in range(WINDOW_WORDS))),
+    def doubled(hashes: Column) -> Column:
+        left, right = (F.slice(hashes, start, F.size(hashes) - half) for start in (1, 1 + half))
+        return F.zip_with(left, right, lambda one, other: F.shiftleft(one, half).bitwiseXOR(other))
+
+    return let(_window_hashes(words, half), doubled)
+
+
+def _covered_words(starts: Column) -> Column:
+    gains = F.transform(
+        starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))
     )
-    return F.when(F.size(words) > WINDOW_WORDS, let(windows, _words_in_repeats)).otherwise(0)
+    return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+
+
+def _repeat_words(words: Column) -> Column:
+    """How many words lie in a window that occurs more than once.
+
+    Hashes rule out most texts and windows cheaply. The rest are compared word for word.
+    """
+
+    def spelled_out(tagged: Column) -> Column:
+        start = tagged.bitwiseAND(0xFFFFFFFF).cast("int")
+        window = F.concat_ws(" ", *(words[start + at] for at in range(WINDOW_WORDS)))
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    def count(hashes: Column) -> Column:
+        tagged = F.transform(hashes, lambda value, at: F.shiftleft(value, 32).bitwiseOR(at))
+        suspects = _with_twin(tagged, lambda entry: F.shiftright(entry, 32))
+        repeats = _with_twin(F.transform(suspects, spelled_out), lambda entry: entry.window)
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeats.start), _covered_words))
+
+    hashes = _window_hashes(words, WINDOW_WORDS)
+    return F.when(F.size(words) > WINDOW_WORDS, let(hashes, count)).otherwise(0)
 
 
 def _stutters(words: Column) -> Column:
@@ -122,7 +149,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": let(F.col("words"), _repeat_words),
+        "n_repeat_words": _repeat_words(F.col("words")),
         "n_lines": F.size("lines"),
         "n_stutters": _stutters(F.col("words")),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
