@@ -108,17 +108,22 @@ def _count_rows(rows: DataFrame) -> int:
     return sum(counts.values())
 
 
+def partitions_for(n_rows: float) -> int:
+    """Few rows get few partitions, because fitting runs many short jobs."""
+    wanted = max(1, math.sqrt(n_rows / _ROWS_WORTH_A_TASK), n_rows / _MAX_ROWS_PER_PARTITION)
+    # A power of two divides evenly among the usual numbers of cores.
+    return 2 ** math.ceil(math.log2(wanted))
+
+
 @contextmanager
 def _cached(rows: DataFrame, n_rows: int, width: int, folds: int) -> Iterator[TrainingSet]:
     """The layout follows from the rows' ids and number alone.
 
     Random draws and floating-point sums therefore repeat whatever the input's order or the
-    cluster's size. Few rows get few partitions, because fitting runs many short jobs. A cached
-    partition that is lost with its executor is read again from a checkpoint.
+    cluster's size. A cached partition that is lost with its executor is read again from a
+    checkpoint.
     """
-    wanted = max(1, math.sqrt(n_rows / _ROWS_WORTH_A_TASK), n_rows / _MAX_ROWS_PER_PARTITION)
-    # A power of two divides evenly among the usual numbers of cores.
-    partitions = 2 ** math.ceil(math.log2(wanted))
+    partitions = partitions_for(n_rows)
     rows = rows.select("row_id", "label", "fold", "features").repartition(partitions, "row_id")
     rows = checkpoint(rows.sortWithinPartitions("row_id", "fold")).persist()
     try:
