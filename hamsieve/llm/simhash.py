@@ -117,9 +117,10 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def link_fingerprints(rows: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Edges (`a`, `b`) that connect exactly the values of `fingerprint` that links connect."""
     count = settings.max_distance + 1
-    whole, nothing = F.lit(-1).cast("long"), F.lit(0).cast("long")
+    every_bit = 1 << np.arange(64, dtype=np.int64)
+    first_blocks = F.lit([int(every_bit[block::count].sum()) for block in range(count)])
     members = rows.select("fingerprint").distinct()
-    members = members.withColumns({"mask": nothing, "blocks": _blocks(whole, count)})
+    members = members.withColumns({"mask": F.lit(0).cast("long"), "blocks": first_blocks})
     buckets = []
     while True:
         entries = members.withColumn("block", F.explode("blocks")).select(
