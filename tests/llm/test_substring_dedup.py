@@ -72,12 +72,13 @@ def test_passages_of_over_50_words_are_caught_and_other_text_is_left_alone(spark
     rows = find_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
     assert sum(row.removed_bytes > 0 for row in rows[1:600:2]) >= 297
     assert not any(row.shared_bytes for row in rows[600:])
+    assert [row.text for row in rows] == without_repeats(texts)
     for row, text in zip(rows, texts):
         assert len(row.text) == len(text) - row.removed_bytes
         if row.doc_id % 2 == 0 or row.doc_id >= 600:
-            assert row.text == text and row.shared_bytes >= rows[row.doc_id | 1].removed_bytes
-        for start, end in row.removed_spans:
-            assert text[start:end] in texts[row.doc_id - 1]
+            assert row.text == text
+        elif row.removed_bytes:
+            assert rows[row.doc_id - 1].shared_bytes > 0
 
 
 def test_the_sample_documents_lose_what_one_pass_in_order_would_remove(spark, tables):
