@@ -3,20 +3,29 @@
 How often a line occurs says little, since one site may repeat it on every page. How many sites it
 has spread to is estimated by a HyperLogLog sketch per line, which stays small and merges in the
 aggregation. Only lines whose estimate is too close to the threshold to tell are counted exactly.
+
+There are far fewer boilerplate lines than documents with one, so the list of lines goes to the
+documents, which are cleaned where they are read. Only a list too long for that is joined to them.
 """
 
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hamsieve.llm.batches import offsets_of
 from hamsieve.llm.corpus import join_findings, let, row_digest, scratch_table
 from hamsieve.operators.checks import require_columns
 from hamsieve.operators.joins import look_up
 from hamsieve.sources.scratch import checkpoint
 from hamsieve.validation import require_count
 
+# At eight bytes a line, the list that is broadcast takes at most 64 MB.
+MAX_BROADCAST_LINES = 8_000_000
+
 _STANDARD_ERRORS = 6
 
 
@@ -41,12 +50,16 @@ class BoilerplateSettings:
         return self.min_sites - error, self.min_sites + error
 
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\v\f\r"))
+
+
 def _occurrences(docs: DataFrame, site: str) -> DataFrame:
     """One narrow row per line that is not blank."""
     site_hash = F.when(F.isnotnull(site), F.xxhash64(site)).alias("site")
     named = docs.select("doc_id", row_digest(), site_hash, "text")
     lines = named.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(" \t\v\f\r"))).where("line != ''")
+    trimmed = lines.withColumn("line", _trimmed(F.col("line"))).where("line != ''")
     return trimmed.withColumn("line", F.xxhash64("line")).drop("text")
 
 
@@ -67,26 +80,51 @@ def _boilerplate(occurrences: DataFrame, settings: BoilerplateSettings) -> DataF
     return checkpoint(spread.where(F.col("sites") > high).union(recounted).select("line"))
 
 
+def _marked_in_place(docs: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """Every `row` with its `removed_lines`, looked up in a broadcast list of sorted hashes."""
+    shared = docs.sparkSession.sparkContext.broadcast(np.sort(boilerplate.toArrow()["line"]))
+
+    @F.arrow_udf("array<int>")
+    def listed_places(lines: pa.Array) -> pa.Array:
+        listed, hashes = shared.value, lines.flatten().to_numpy()
+        offsets = offsets_of(lines.value_lengths().fill_null(0).to_numpy())
+        found = np.flatnonzero(listed.searchsorted(hashes) < listed.searchsorted(hashes, "right"))
+        places = found - offsets[offsets.searchsorted(found, "right") - 1]
+        return pa.ListArray.from_arrays(found.searchsorted(offsets), places.astype(np.int32))
+
+    line_hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(_trimmed(line)))
+    removed = listed_places(line_hashes).alias("removed_lines")
+    return docs.select(F.struct("*").alias("row"), removed)
+
+
+def _marked_by_join(docs: DataFrame, occurrences: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """Every `row` with its `removed_lines`, or null without any, for a list of any length."""
+    findings = (
+        look_up(occurrences, boilerplate, ["line"], ["row_digest", "line_no"], "left_semi")
+        .groupBy("doc_id", "row_digest")
+        .agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
+    )
+    return join_findings(docs, findings)
+
+
 def _without_lines(text: Column, line_numbers: Column) -> Column:
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    return F.when(line_numbers.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
+    return F.when(F.size(line_numbers) > 0, let(F.split(text, "\n"), remaining)).otherwise(text)
 
 
 def _cleaned(docs: DataFrame, settings: BoilerplateSettings) -> DataFrame:
-    """Every `row` with its new `text` and, unless there are none, its `removed_lines`."""
+    """Every `row` with its new `text` and its `removed_lines`, which may be null without any."""
     require_columns(docs, ["doc_id", "text", settings.site], "the documents")
     occurrences = scratch_table(_occurrences(docs, settings.site), "lines")
     boilerplate = _boilerplate(occurrences, settings)
-    findings = (
-        look_up(occurrences, boilerplate, ["line"], ["row_digest", "line_no"], "left_semi")
-        .groupBy("doc_id", "row_digest")
-        .agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
-    )
-    text = _without_lines(F.col("row.text"), F.col("removed_lines"))
-    return join_findings(docs, findings).withColumn("text", text)
+    if boilerplate.count() <= MAX_BROADCAST_LINES:
+        marked = _marked_in_place(docs, boilerplate)
+    else:
+        marked = _marked_by_join(docs, occurrences, boilerplate)
+    return marked.withColumn("text", _without_lines(F.col("row.text"), F.col("removed_lines")))
 
 
 def find_boilerplate(

@@ -20,6 +20,7 @@ def without_broadcasts(spark, monkeypatch):
     """Take the joins that tables too large to broadcast would take."""
     monkeypatch.setattr("hamsieve.operators.joins.MAX_BROADCAST_ROWS", -1)
     monkeypatch.setattr("hamsieve.llm.corpus.MAX_BROADCAST_VALUES", -1)
+    monkeypatch.setattr("hamsieve.llm.line_dedup.MAX_BROADCAST_LINES", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -6,7 +6,7 @@ import pytest
 
 from hamsieve.llm.line_dedup import BoilerplateSettings, find_boilerplate, remove_boilerplate
 from tests.llm import brute_force
-from tests.llm.support import CLASHING_NAMES, ODD_ROWS, documents, with_clashing_columns
+from tests.llm.support import CLASHING_NAMES, ODD_ROWS, documents, plan_of, with_clashing_columns
 from tests.support import assert_same_rows
 
 
@@ -22,7 +22,10 @@ def test_lines_at_the_threshold_are_decided_exactly(spark, precision):
     assert_same_rows(found.select("doc_id", "text"), enumerate(expected))
 
 
-def test_odd_rows_keep_everything_but_their_boilerplate(spark, without_broadcasts):
+@pytest.mark.parametrize("joined", [False, True], ids=["short list", "long list"])
+def test_odd_rows_keep_everything_but_their_boilerplate(spark, request, joined):
+    if joined:
+        request.getfixturevalue("without_broadcasts")
     rows = [
         *ODD_ROWS,
         *[(50, "own footer\n\n menu\r\nbody", "en", "a", 0)] * 30,
@@ -34,12 +37,18 @@ def test_odd_rows_keep_everything_but_their_boilerplate(spark, without_broadcast
     texts = brute_force.without_boilerplate([(row[1], row[3]) for row in rows], 2)
     expected = [(row[0], text, *row[2:], *CLASHING_NAMES) for row, text in zip(rows, texts)]
     assert texts[-4:-1] == ["own footer\n\nbody", "", "\n\nown footer\n"]
-    assert_same_rows(remove_boilerplate(docs, settings), expected)
+    cleaned = remove_boilerplate(docs, settings)
+    assert_same_rows(cleaned, expected)
+    assert ("Exchange" in plan_of(cleaned)) == joined
     assert_same_rows(
         find_boilerplate(docs, settings).where("n_removed > 0").drop("text").distinct(),
         [(50, 1, [2]), (50, 1, [0]), (None, 2, [2, 3]), (51, 1, [50_000])],
     )
 
 
+def test_a_corpus_without_boilerplate_is_unchanged(odd_documents):
+    assert_same_rows(remove_boilerplate(odd_documents), odd_documents.collect())
+
+
 def test_no_documents(no_documents):
     assert remove_boilerplate(no_documents).collect() == []
