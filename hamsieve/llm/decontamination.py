@@ -8,7 +8,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsieve.llm.batches import (
@@ -26,6 +26,8 @@ from hamsieve.operators.checks import require_columns
 from hamsieve.sources.tables import small_table
 from hamsieve.validation import require, require_count
 
+_BATCH_BYTES = 4 * MEGABYTE
+
 _MATCHES = "doc_id long, row_digest long, item_id long, distance int, item_words int, end_word long"
 
 # Turns ASCII bytes other than letters and digits into spaces.
@@ -111,12 +113,10 @@ class _Block:
         return np.array([pair + match for pair, match in best.items()], np.int64).reshape(-1, 4).T
 
 
-def _search(texts: DataFrame, block: _Block) -> DataFrame:
-    shared = PerWorker(texts.sparkSession, lambda: block)
-
+def _search(texts: DataFrame, block: PerWorker) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, 4 * MEGABYTE):
-            items = shared.get()
+        for batch in bounded_batches(batches, _BATCH_BYTES):
+            items = block.get()
             text, item, distance, end = items.matches(batch["text"])
             yield pa.record_batch(
                 {
@@ -132,6 +132,18 @@ def _search(texts: DataFrame, block: _Block) -> DataFrame:
     return texts.mapInArrow(search, _MATCHES)
 
 
+def _contains_item(text: Column, block: PerWorker) -> Column:
+    @F.arrow_udf("boolean")
+    def contains(texts: pa.Array) -> pa.Array:
+        found, done = np.zeros(len(texts), bool), 0
+        for batch in bounded_batches([pa.record_batch({"text": texts})], _BATCH_BYTES):
+            found[done + block.get().matches(batch["text"])[0]] = True
+            done += batch.num_rows
+        return pa.array(found)
+
+    return contains(text)
+
+
 def _blocks(benchmark: DataFrame, settings: SearchSettings) -> Iterator[_Block]:
     """Fetch the items in blocks that were measured to hold at most `block_bytes` plus one item."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
@@ -149,11 +161,16 @@ def _blocks(benchmark: DataFrame, settings: SearchSettings) -> Iterator[_Block]:
             yield _Block(rows.sort_by([("text", "ascending"), ("item_id", "ascending")]), settings)
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings) -> DataFrame:
-    require_columns(docs, ["doc_id", "text"], "the documents")
+def _shared_blocks(benchmark: DataFrame, settings: SearchSettings) -> list[PerWorker]:
+    """Index the blocks one at a time, and send out those that have an item to search for."""
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
+    blocks = (block for block in _blocks(benchmark, settings) if len(block.item_ids))
+    return [PerWorker(benchmark.sparkSession, lambda block=block: block) for block in blocks]
+
+
+def _matches(docs: DataFrame, blocks: list[PerWorker]) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), row_digest(), whole_text())
-    searches = (_search(texts, each) for each in _blocks(benchmark, settings) if len(each.item_ids))
+    searches = (_search(texts, block) for block in blocks)
     return reduce(DataFrame.union, searches, small_table(docs.sparkSession, [], _MATCHES))
 
 
@@ -173,11 +190,21 @@ def find_contamination(
     Repeated documents each get their rows, while repeated benchmark rows count once. Other columns
     are ignored. If either table is empty, so is the result.
     """
-    return _matches(docs, benchmark, settings).drop("row_digest")
+    require_columns(docs, ["doc_id", "text"], "the documents")
+    return _matches(docs, _shared_blocks(benchmark, settings)).drop("row_digest")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """The rows of `docs`, with all their columns, for which `find_contamination` finds nothing."""
-    return without(docs, _matches(docs, benchmark, settings))
+    """The rows of `docs`, with all their columns, for which `find_contamination` finds nothing.
+
+    With a benchmark of one block this is a filter in one scan, without a shuffle, however many
+    documents are contaminated. The findings of several blocks are joined to the documents, so that
+    no task needs more than one block.
+    """
+    require_columns(docs, ["doc_id", "text"], "the documents")
+    blocks = _shared_blocks(benchmark, settings)
+    if len(blocks) == 1:
+        return docs.where(~_contains_item(whole_text(), blocks[0]))
+    return without(docs, _matches(docs, blocks))

@@ -87,8 +87,17 @@ def test_odd_rows_on_both_sides_in_several_blocks(spark, odd_documents):
         ],
     )
     clean = [row for at, row in enumerate(ODD_ROWS) if at not in (10, 12, 13, 15, 17, 18)]
-    kept = drop_contaminated(odd_documents, benchmark(spark, items))
-    assert_same_rows(kept, [(*row, *CLASHING_NAMES) for row in clean])
+    for blocks in (SearchSettings(), settings):
+        kept = drop_contaminated(odd_documents, benchmark(spark, items), blocks)
+        assert_same_rows(kept, [(*row, *CLASHING_NAMES) for row in clean])
+
+
+def test_many_contaminated_documents_go_without_a_shuffle(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr("hamsieve.llm.decontamination._BATCH_BYTES", 2000)
+    texts = [f"{prose(1000 + at, 50)} {'' if at % 3 else prose(1, 40)}" for at in range(90)]
+    kept = drop_contaminated(documents(spark, texts), benchmark(spark, [(0, prose(1, 40))]))
+    assert sorted(row.doc_id for row in kept.collect()) == [at for at in range(90) if at % 3]
+    assert "Exchange" not in plan_of(kept)
 
 
 def test_a_passage_does_not_run_from_one_document_into_the_next(spark):
