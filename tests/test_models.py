@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hamsieve.errors import DataError
 from hamsieve.models import blocks, forest, search, svm
 from hamsieve.models.forest import fit_forest, with_forest_scores
+from hamsieve.models.kernel import exp_minus_one
 from hamsieve.models.logistic import cross_validate_logistic, fit_unscaled_logistic
 from hamsieve.models.search import grid_search
 from hamsieve.models.settings import ForestSettings, LogisticSettings, SvmSettings
@@ -141,6 +142,13 @@ def test_a_failed_fit_is_logged_without_a_score_and_cannot_win(spark, training,
     assert [row.rank_test_score for row in sorted(found.results_table(spark).collect())] == [2, 1]
 
 
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+def test_similarities_keep_their_precision_near_one_and_near_zero(dtype):
+    exponents = -np.append(np.logspace(-20, 20, 500), [0, np.inf]).astype(dtype)
+    expected = pytest.approx(np.expm1(exponents), rel=8 * float(np.finfo(dtype).eps), abs=0)
+    assert exp_minus_one(exponents) == expected
+
+
 def test_no_held_out_row_is_a_landmark_of_its_own_fold(training, monkeypatch):
     fitted = []
 
