@@ -1,5 +1,7 @@
 """The Spark session that the command line uses."""
 
+import socket
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -16,6 +18,20 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The path of a Unix socket has about 100 bytes, of which Spark's file name takes 43.
+_LONGEST_SOCKET_FOLDER = 55
+
+
+def _local_worker_settings() -> dict[str, str]:
+    """Reach Python workers through Unix sockets, which saves some 40 ms a task over TCP."""
+    folder = tempfile.gettempdir()
+    if not hasattr(socket, "AF_UNIX") or len(folder.encode()) > _LONGEST_SOCKET_FOLDER:
+        return {}
+    return {
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.python.unix.domain.socket.dir": folder,
+    }
+
 
 def build_session(
     app_name: str = "hamsieve",
@@ -29,4 +45,6 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.partition("[")[0] == "local":
+            builder = builder.config(map=_local_worker_settings())
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
