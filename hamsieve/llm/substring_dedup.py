@@ -4,6 +4,7 @@ A text is cut where the gear hash of the last bytes (Xia et al., 2014) is lower
 nearby. Cuts depend on a few dozen bytes alone, so a passage falls into the same chunks wherever it
 stands and whatever was inserted before it. Chunks are compared by digest; their text is not
 shuffled. Cutting at local minima keeps chunk sizes even, so short passages hold whole chunks too.
+Periodic text is cut once per period, and a long stretch without a minimum at its lowest hashes.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hamsieve.llm.batches import MEGABYTE, bounded_batches, hash_slices, scramble, utf8_bytes
+from hamsieve.llm.batches import (
+    MEGABYTE,
+    bounded_batches,
+    hash_slices,
+    offsets_of,
+    ranges,
+    scramble,
+    utf8_bytes,
+)
 from hamsieve.llm.corpus import join_findings, let, row_digest, whole_text
 from hamsieve.operators.checks import require_columns
 from hamsieve.validation import require_count
@@ -33,10 +42,10 @@ _SPANS = "array<struct<start int, end int>>"
 
 @dataclass(frozen=True)
 class ChunkSettings:
-    """Cuts are over `radius` bytes apart and about twice that on average.
+    """Chunks have about twice `radius` bytes on average, and at most `HASH_WINDOW` more than that.
 
     A run of repeated chunks counts from `min_span` bytes, which leaves common phrases alone. About
-    five times `radius` bytes at the ends of a passage lie in chunks that reach beyond it, so the
+    four times `radius` bytes at the ends of a passage lie in chunks that reach beyond it, so the
     defaults catch passages from some 40 words.
     """
 
@@ -57,25 +66,46 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _window_minima(values: np.ndarray, size: int) -> np.ndarray:
+    """The lowest of every `size` consecutive values."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values, width = np.minimum(values[:-step], values[step:]), width + step
+    return values
+
+
+def _fallback_cuts(scores: np.ndarray, bounds: np.ndarray, max_size: int) -> np.ndarray:
+    """A cut at the lowest score of every `max_size` consecutive places that have no bound."""
+    starts, places = bounds[:-1], np.diff(bounds) - 1
+    starts, places = starts[places >= max_size], places[places >= max_size]
+    at = ranges(starts, places)
+    lowest = _window_minima(scores[at].astype(np.int64) << 40 | at, max_size)
+    windows = ranges(offsets_of(places)[:-1], places - max_size + 1)
+    return np.unique(lowest[windows] % (1 << 40)) + 1
+
+
 def chunk_bounds(data: np.ndarray, text_offsets: np.ndarray, radius: int) -> np.ndarray:
     """The offsets of all chunks in texts that lie end to end. No cut depends on another text."""
-    # Cuts go after white space if there is any nearby, and never inside a character.
     scores = gear_hashes(data) >> 2
+    # The first hashes of a text still remember the text before it.
+    scores[ranges(text_offsets[:-1], np.minimum(np.diff(text_offsets), HASH_WINDOW - 1))] = 0x3FFF
+    # Cuts go after white space if there is any nearby, and never inside a character.
     scores |= (data > ord(" ")).astype(np.uint16) << 14
     scores[:-1] |= (data[1:] >> 6 == 2).astype(np.uint16) << 15
 
-    lowest, width = scores, 1
-    while width < radius:
-        step = min(width, radius - width)
-        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
-    inner = scores[radius:-radius]
-    is_cut = (inner < lowest[: len(inner)]) & (inner <= lowest[radius + 1 :])
+    lowest, inner = _window_minima(scores, radius), scores[radius:-radius]
+    before, after = lowest[: len(inner)], lowest[radius + 1 :]
+    # Minima tie in periodic text. Cutting at each gives the same chunks however long it runs.
+    is_cut = ((inner < before) & (inner < after)) | (inner == before) | (inner == after)
     cuts = np.flatnonzero(is_cut) + radius + 1
 
     following = text_offsets.searchsorted(cuts)
     clear_of_start = cuts - text_offsets[following - 1] >= HASH_WINDOW + radius
     clear_of_end = text_offsets[following] - cuts >= radius
-    return np.sort(np.concatenate([np.unique(text_offsets), cuts[clear_of_start & clear_of_end]]))
+    bounds = np.sort(np.concatenate([np.unique(text_offsets), cuts[clear_of_start & clear_of_end]]))
+    fallbacks = _fallback_cuts(scores, bounds, HASH_WINDOW + 2 * radius)
+    return np.sort(np.concatenate([bounds, fallbacks]))
 
 
 def _chunks(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,6 +113,7 @@ def _chunks(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
     Those get `lane` 0 and compete in the shuffle. The others are known to be repeats and are spread
     over other lanes, so a passage that fills much of the corpus does not gather in one task.
+    The copies that directly follow a chunk go as one row, which keeps periodic text cheap.
     """
     order = [("doc_id", "ascending"), ("row_digest", "ascending")]
     for batch in bounded_batches(batches, 4 * MEGABYTE):
@@ -96,15 +127,18 @@ def _chunks(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         _, firsts, number = np.unique(digests, return_index=True, return_inverse=True)
         first = firsts[number]
         is_later = (owner != owner[first]) | (start != start[first])
+        is_echo = (digests == np.roll(digests, 1)) & (start > 0)
+        rows = np.flatnonzero(~(is_echo & np.roll(is_echo, 1)))
+        ends = np.append(bounds[rows], bounds[-1])[1:]
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(text),
-                "row_digest": owner,
-                "start": start.astype(np.int32),
-                "end": (bounds[1:] - offsets[text]).astype(np.int32),
-                "digest": digests.view(np.int64),
-                "lane": ((owner + start) | 1).astype(np.int32) * is_later,
-                "seen_twice": np.bincount(number, is_later)[number] > 0,
+                "doc_id": batch["doc_id"].take(text[rows]),
+                "row_digest": owner[rows],
+                "start": start[rows].astype(np.int32),
+                "end": (ends - offsets[text[rows]]).astype(np.int32),
+                "digest": digests[rows].view(np.int64),
+                "lane": ((owner + start) | 1)[rows].astype(np.int32) * is_later[rows],
+                "seen_twice": np.bincount(number, is_later)[number[rows]] > 0,
             }
         )
 

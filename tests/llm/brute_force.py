@@ -140,6 +140,17 @@ def without_boilerplate(docs: list[tuple], min_sites: int) -> list[str | None]:
     return [text and "\n".join(filter(stays, text.split("\n"))) for text, _ in docs]
 
 
+def repeats_a_window(texts: list[str], size: int) -> list[bool]:
+    """Whether each text has `size` consecutive words that stood before, in it or an earlier one."""
+    seen, results = set(), []
+    for words in map(WORD.findall, texts):
+        windows = [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
+        known = len(seen)
+        seen.update(windows)
+        results.append(len(seen) - known < len(windows))
+    return results
+
+
 def _luhn(digits: str) -> bool:
     doubled = "".join(str(int(digit) * (1 + at % 2)) for at, digit in enumerate(reversed(digits)))
     return sum(map(int, doubled)) % 10 == 0
