@@ -152,6 +152,7 @@ class WindowIndex:
         self, words: np.ndarray, offsets: np.ndarray, edit_share: float, recall: float, seed: int
     ):
         counts = np.bincount(words)
+        self.last_word = len(counts) - 1
         telling = counts < max(8, len(words) / 1000)
         classes = defaultdict(list)
         for start, end in pairwise(offsets):
@@ -172,4 +173,39 @@ class WindowIndex:
 
     def candidates(self, words: np.ndarray) -> np.ndarray:
         """Two rows: positions in `words`, and the positions in the items that they may match."""
+        words = np.where(words <= self.last_word, words, 0)
         return np.hstack([each.candidates(words, each.tables) for each in self.classes])
+
+
+class ExactIndex:
+    """Signatures of every beginning of items that are too short to embed.
+
+    An unchanged copy of an item always collides, and edited copies are not looked for.
+    """
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray):
+        self.codes = scramble(np.arange(words.max() + 1))
+        starts, sizes = offsets[:-1], np.diff(offsets)
+        self.first_words = np.bincount(words[starts], minlength=len(self.codes)) > 0
+        self.steps = []
+        signatures = np.zeros(len(starts), np.uint64)
+        for step in range(sizes.max()):
+            alive = sizes > step
+            starts, sizes = starts[alive], sizes[alive]
+            signatures = _extend(signatures[alive], self.codes[words[starts + step]])
+            order = signatures.argsort()
+            ending = order[sizes[order] == step + 1]
+            self.steps.append((signatures[order], signatures[ending], starts[ending]))
+
+    def candidates(self, words: np.ndarray) -> np.ndarray:
+        """Two rows: positions in `words`, and the positions in the items that they may match."""
+        at = np.flatnonzero(self.first_words.take(words))
+        signatures, found = np.zeros(len(at), np.uint64), []
+        for step, (known, complete, starts) in enumerate(self.steps):
+            signatures = _extend(signatures, self.codes[words.take(at + step, mode="clip")])
+            alive = known.take(known.searchsorted(signatures), mode="clip") == signatures
+            at, signatures = at[alive], signatures[alive]
+            first = complete.searchsorted(signatures)
+            count = complete.searchsorted(signatures, "right") - first
+            found.append([np.repeat(at, count), starts[ranges(first, count)]])
+        return np.hstack(found)

@@ -1,6 +1,7 @@
 """Find and remove documents that contain a benchmark item, word for word or lightly edited."""
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -15,11 +16,12 @@ from hamsieve.llm.batches import (
     MEGABYTE,
     bounded_batches,
     offsets_of,
+    ranges,
     split_words,
     strings_at,
     utf8_bytes,
 )
-from hamsieve.llm.cgk import WindowIndex
+from hamsieve.llm.cgk import ExactIndex, WindowIndex
 from hamsieve.llm.corpus import row_digest, whole_text, without
 from hamsieve.llm.workers import PerWorker
 from hamsieve.operators.checks import require_columns
@@ -40,8 +42,10 @@ class SearchSettings:
 
     A passage matches an item of n words if at most `edit_share` * n word insertions, deletions and
     substitutions turn one into the other. `recall` is the share found of passages with that many
-    edits. Items of under `min_words` words occur in ordinary prose and are not searched for. The
-    benchmark is indexed in blocks of about `block_bytes`, with one scan of the corpus for each.
+    edits. Items of under `min_words` words must stand word for word, since ordinary prose comes
+    within an edit of them.
+
+    The benchmark is indexed in blocks of about `block_bytes`, with one scan of the corpus for each.
     """
 
     edit_share: float = 0.2
@@ -81,28 +85,36 @@ class _Block:
     def __init__(self, items: pa.Table, settings: SearchSettings):
         words, offsets = normalised_words(items["text"].combine_chunks())
         sizes = np.diff(offsets)
-        searched = sizes >= settings.min_words
-        numbered = words.filter(np.repeat(searched, sizes)).dictionary_encode()
-        self.item_ids = items["item_id"].combine_chunks().filter(searched)
+        is_long = sizes >= settings.min_words
+        long, short = np.flatnonzero(is_long), np.flatnonzero(~is_long & (sizes > 0))
+        order = np.concatenate([long, short])
+        numbered = words.take(ranges(offsets[order], sizes[order])).dictionary_encode()
+        self.item_ids = items["item_id"].combine_chunks().take(order)
         self.vocabulary, self.words = numbered.dictionary, numbered.indices.to_numpy() + 1
-        self.offsets = offsets_of(sizes[searched])
-        self.edit_share = settings.edit_share
-        self.index = WindowIndex(
-            self.words, self.offsets, settings.edit_share, settings.recall, settings.seed
-        )
+        self.offsets = offsets_of(sizes[order])
+        self.allowed = (settings.edit_share * sizes * is_long)[order].astype(int).tolist()
+        self.n_short, self.n_wordless = len(short), len(sizes) - len(order)
+        self.indexes = []
+        if len(long):
+            words, offsets = self.words[: self.offsets[len(long)]], self.offsets[: len(long) + 1]
+            self.indexes.append(
+                WindowIndex(words, offsets, settings.edit_share, settings.recall, settings.seed)
+            )
+        if len(short):
+            self.indexes.append(ExactIndex(self.words, self.offsets[len(long) :]))
 
     def matches(self, texts: pa.Array) -> np.ndarray:
         """Four rows: the text, the item, their distance and the end of the closest passage."""
         words, bounds = normalised_words(texts)
         words = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy() + 1
-        at, own = self.index.candidates(words)
+        at, own = np.hstack([index.candidates(words) for index in self.indexes])
         items = self.offsets.searchsorted(own, "right") - 1
         windows = [bounds.searchsorted(at, "right") - 1, items, at - own + self.offsets[items]]
 
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for text, item, start in np.unique(np.column_stack(windows), axis=0).tolist():
             wanted = self.words[self.offsets[item] : self.offsets[item + 1]]
-            allowed = int(self.edit_share * len(wanted))
+            allowed = self.allowed[item]
             to_beat = best[text, item][0] if (text, item) in best else allowed + 1
             if to_beat:
                 first = max(start - allowed, bounds[text])
@@ -161,11 +173,24 @@ def _blocks(benchmark: DataFrame, settings: SearchSettings) -> Iterator[_Block]:
             yield _Block(rows.sort_by([("text", "ascending"), ("item_id", "ascending")]), settings)
 
 
+def _warn_of_small_items(n_short: int, n_wordless: int, settings: SearchSettings) -> None:
+    if n_short or n_wordless:
+        warnings.warn(
+            f"{n_short} benchmark items of under {settings.min_words} words are matched word for "
+            f"word and may occur in ordinary prose; {n_wordless} without a word are skipped"
+        )
+
+
 def _shared_blocks(benchmark: DataFrame, settings: SearchSettings) -> list[PerWorker]:
     """Index the blocks one at a time, and send out those that have an item to search for."""
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
-    blocks = (block for block in _blocks(benchmark, settings) if len(block.item_ids))
-    return [PerWorker(benchmark.sparkSession, lambda block=block: block) for block in blocks]
+    shared, n_short, n_wordless = [], 0, 0
+    for block in _blocks(benchmark, settings):
+        n_short, n_wordless = n_short + block.n_short, n_wordless + block.n_wordless
+        if block.indexes:
+            shared.append(PerWorker(benchmark.sparkSession, lambda block=block: block))
+    _warn_of_small_items(n_short, n_wordless, settings)
+    return shared
 
 
 def _matches(docs: DataFrame, blocks: list[PerWorker]) -> DataFrame:
@@ -188,7 +213,8 @@ def find_contamination(
     Of several passages the closest is reported, and of equally close ones the first. Null and empty
     texts match nothing, and texts of any length are searched whole. Null ids are passed on.
     Repeated documents each get their rows, while repeated benchmark rows count once. Other columns
-    are ignored. If either table is empty, so is the result.
+    are ignored. If either table is empty, so is the result. A warning counts the items that are
+    too short for edits, and those that have no word and so match nothing.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
     return _matches(docs, _shared_blocks(benchmark, settings)).drop("row_digest")

@@ -84,14 +84,28 @@ def test_odd_rows_on_both_sides_in_several_blocks(spark, odd_documents):
             (-(2**62), 3, 0, 80, 80),
             *[(2**62, 4, 0, 20, 20)] * 2,
             (10, 5, 0, 10, 10),
+            (4, 5, 0, 3, 3),
+            (5, 5, 0, 3, 3),
         ],
     )
-    clean = [row for at, row in enumerate(ODD_ROWS) if at not in (10, 12, 13, 15, 17, 18)]
+    clean = [row for at, row in enumerate(ODD_ROWS) if at not in (4, 5, 10, 12, 13, 15, 17, 18)]
     for blocks in (SearchSettings(), settings):
         kept = drop_contaminated(odd_documents, benchmark(spark, items), blocks)
         assert_same_rows(kept, [(*row, *CLASHING_NAMES) for row in clean])
 
 
+def test_short_items_are_found_word_for_word_and_counted(spark):
+    words = [[f"w{size}x{at}" for at in range(size)] for size in range(9)]
+    items = benchmark(spark, [(len(item), " ".join(item) + "?") for item in words])
+    holding = [f"{prose(len(item), 5)} {', '.join(item).upper()}" for item in words]
+    others = [" ".join(words[7][:6]), words[7][6], " ".join(words[7]).replace("x3", "y3")]
+    docs = documents(spark, holding + others).coalesce(1)
+    with pytest.warns(UserWarning, match="^7 benchmark items .* 1 without a word"):
+        found, kept = find_contamination(docs, items), drop_contaminated(docs, items)
+    assert_same_rows(found, [(size, size, 0, size, 5 + size) for size in range(1, 9)])
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 9, 10, 11]
+
+
 def test_many_contaminated_documents_go_without_a_shuffle(spark, without_broadcasts, monkeypatch):
     monkeypatch.setattr("hamsieve.llm.decontamination._BATCH_BYTES", 2000)
     texts = [f"{prose(1000 + at, 50)} {'' if at % 3 else prose(1, 40)}" for at in range(90)]
