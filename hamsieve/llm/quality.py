@@ -156,25 +156,33 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_non_letters": F.regexp_count("text", F.lit(rf"[^\p{{L}}\p{{M}}{WHITE_SPACE}]")),
     }
     longs = (count.cast("long").alias(name) for name, count in counts.items())
-    return parts.select("doc_id", "row_digest", "group", *longs)
+    text_digest = F.xxhash64("text").alias("text_digest")
+    return parts.select("doc_id", "row_digest", text_digest, "group", *longs)
 
 
 def group_quartiles(counts: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """For each `group` of language and source, the `quartiles` of every signal and of `n_words`.
 
+    A fourth entry is the upper quartile over distinct texts, which copies of one text cannot move.
+    `own` is false for a small group, which has the quartiles of its language or of the corpus.
     Every task sketches its own rows and the sketches are merged, so a source that holds much of the
     corpus costs no more than any other.
     """
     values = {signal.name: signal.value() for signal in SIGNALS} | {"n_words": F.col("n_words")}
+    distinct = counts.dropDuplicates(["group", "text_digest"]).withColumn("once", F.lit(True))
+    rows, once = counts.withColumn("once", F.lit(False)).unionByName(distinct), F.col("once")
     sketches = (
-        F.percentile_approx(value, [0.25, 0.5, 0.75], settings.accuracy).alias(name)
+        F.concat(
+            F.percentile_approx(F.when(~once, value), [0.25, 0.5, 0.75], settings.accuracy),
+            F.percentile_approx(F.when(once, value), [0.75], settings.accuracy),
+        ).alias(name)
         for name, value in values.items()
     )
     # As structs, a null language or source is a key like any other.
     levels = checkpoint(
-        counts.withColumn("language", F.struct("group.lang"))
+        rows.withColumn("language", F.struct("group.lang"))
         .rollup("language", "group")
-        .agg(F.count("*").alias("size"), F.struct(*sketches).alias("quartiles"))
+        .agg(F.count_if(~once).alias("size"), F.struct(*sketches).alias("quartiles"))
     )
     large = F.col("size") >= settings.min_group_size
     corpus = levels.where(F.isnull("language")).select("quartiles").scalar()
@@ -182,13 +190,16 @@ def group_quartiles(counts: DataFrame, settings: QualitySettings = QualitySettin
     languages = languages.select("language", F.col("quartiles").alias("of_language"))
     groups = look_up(levels.where(F.isnotnull("group")), languages, ["language"], ["group"], "left")
     chosen = F.coalesce(F.when(large, F.col("quartiles")), "of_language", corpus)
-    return checkpoint(groups.select("group", chosen.alias("quartiles")))
+    return checkpoint(groups.select("group", chosen.alias("quartiles"), large.alias("own")))
 
 
 def _is_outlier(signal: Signal, spreads: float) -> Column:
-    lower, median, upper = (F.col("quartiles")[signal.name][at] for at in range(3))
+    lower, median, upper, distinct_upper = (F.col("quartiles")[signal.name][at] for at in range(4))
     # Junk widens the side that it lies on, so the narrower side measures the spread.
-    spread = F.least(median - lower, upper - median)
+    narrower = F.least(median - lower, upper - median)
+    # A signal that is mostly zero has no lower side, and only the upper one tells groups apart.
+    # In a language or the corpus, that side shows how sources differ, not how one of them varies.
+    spread = F.when(F.col("own") & (median == 0), distinct_upper).otherwise(narrower)
     # A ratio over fewer words is noisier, by the square root of their number.
     noise = F.sqrt(F.greatest(F.try_divide(F.col("quartiles.n_words")[1], "n_words"), F.lit(1.0)))
     excess = signal.value() - median

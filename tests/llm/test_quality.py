@@ -44,6 +44,20 @@ def test_thresholds_follow_the_source_then_the_language_then_the_corpus(spark):
     assert verdicts[0].outliers == ["symbols"]
 
 
+def test_a_mostly_zero_signal_gets_its_threshold_from_the_source(spark):
+    def post(seed: int) -> str:
+        return prose(seed, 100).replace(" ", " & ", 5 + seed % 20 if seed % 5 < 2 else 0)
+
+    usual = [(prose(seed, 100), "news") for seed in range(150)]
+    usual += [(post(seed), "forum") for seed in range(150)]
+    some, flood = (prose(1000, 100).replace(" ", marks, 30) for marks in (" & ", " &&&& #### "))
+    probes = [(some, "news"), (some, "forum"), (flood, "forum")]
+    rows = [(at, text, "en", source) for at, (text, source) in enumerate(probes + usual)]
+    verdicts = judge_quality(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.kept for row in verdicts] == [False, True, False, *[True] * len(usual)]
+    assert "symbols" in verdicts[0].outliers and "symbols" in verdicts[2].outliers
+
+
 def test_copies_of_junk_in_a_third_of_the_rows_do_not_become_the_norm(spark):
     texts = [with_symbols(0) if at % 3 == 0 else prose(at, 100) for at in range(300)]
     kept = drop_low_quality(documents(spark, texts)).select("doc_id")
