@@ -108,7 +108,7 @@ _FINDERS = (
         r"(?<![\w.+-])(?=(?:[ .()-]{0,2}\d){7})"
         r"((?:\(\d{2,5}\) ?|\d{2,5}[ .-])(?:\d{2,4}[ .-]){0,3}\d{2,8})(?![.-]?\w)",
     ),
-    _Finder("secret", r"[A-Za-z]\d|\d[A-Za-z]|[A-Z]{20}", r"(?<![\w-])([\w-]{20,})"),
+    _Finder("secret", r"[\w-]{20}", r"(?<![\w-])([\w-]{20,})"),
     _Finder(
         "name",
         "[A-Z][a-z]+ [A-Z][a-z]",
