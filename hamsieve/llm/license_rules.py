@@ -15,6 +15,9 @@ LEGAL_WORDS = (
     "domain",
     "proprietary",
     "under",
+    "governed",
+    "subject",
+    "later",
 )
 
 # Of those, the words that make an unknown sentence worth a second look.
