@@ -4,14 +4,16 @@ import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hamsieve.errors import ConfigError
 from hamsieve.llm.batches import (
     MEGABYTE,
     bounded_batches,
@@ -25,11 +27,16 @@ from hamsieve.llm.cgk import ExactIndex, WindowIndex
 from hamsieve.llm.corpus import row_digest, whole_text, without
 from hamsieve.llm.workers import PerWorker
 from hamsieve.operators.checks import require_columns
+from hamsieve.sources.scratch import checkpoint
 from hamsieve.sources.tables import small_table
 from hamsieve.validation import require, require_count
 
 _BATCH_BYTES = 4 * MEGABYTE
 
+# Indexes share a scan of the corpus up to this size, which every worker then holds.
+_SCAN_BYTES = 128 * MEGABYTE
+
+_INDEXES = "pickled binary, n_short long, n_wordless long, error string"
 _MATCHES = "doc_id long, row_digest long, item_id long, distance int, item_words int, end_word long"
 
 # Turns ASCII bytes other than letters and digits into spaces.
@@ -45,7 +52,7 @@ class SearchSettings:
     edits. Items of under `min_words` words must stand word for word, since ordinary prose comes
     within an edit of them.
 
-    The benchmark is indexed in blocks of about `block_bytes`, with one scan of the corpus for each.
+    The benchmark is indexed in blocks of about `block_bytes`, by tasks that run side by side.
     """
 
     edit_share: float = 0.2
@@ -103,9 +110,8 @@ class _Block:
         if len(short):
             self.indexes.append(ExactIndex(self.words, self.offsets[len(long) :]))
 
-    def matches(self, texts: pa.Array) -> np.ndarray:
+    def matches(self, words: pa.Array, bounds: np.ndarray) -> np.ndarray:
         """Four rows: the text, the item, their distance and the end of the closest passage."""
-        words, bounds = normalised_words(texts)
         words = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy() + 1
         at, own = np.hstack([index.candidates(words) for index in self.indexes])
         items = self.offsets.searchsorted(own, "right") - 1
@@ -125,39 +131,55 @@ class _Block:
         return np.array([pair + match for pair, match in best.items()], np.int64).reshape(-1, 4).T
 
 
-def _search(texts: DataFrame, block: PerWorker) -> DataFrame:
+def _search(texts: DataFrame, blocks: PerWorker) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _BATCH_BYTES):
-            items = block.get()
-            text, item, distance, end = items.matches(batch["text"])
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(text),
-                    "row_digest": batch["row_digest"].take(text),
-                    "item_id": items.item_ids.take(item),
-                    "distance": distance.astype(np.int32),
-                    "item_words": np.diff(items.offsets)[item].astype(np.int32),
-                    "end_word": end,
-                }
-            )
+            words, bounds = normalised_words(batch["text"])
+            for items in blocks.get():
+                text, item, distance, end = items.matches(words, bounds)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].take(text),
+                        "row_digest": batch["row_digest"].take(text),
+                        "item_id": items.item_ids.take(item),
+                        "distance": distance.astype(np.int32),
+                        "item_words": np.diff(items.offsets)[item].astype(np.int32),
+                        "end_word": end,
+                    }
+                )
 
     return texts.mapInArrow(search, _MATCHES)
 
 
-def _contains_item(text: Column, block: PerWorker) -> Column:
+def _contains_item(text: Column, blocks: PerWorker) -> Column:
     @F.arrow_udf("boolean")
     def contains(texts: pa.Array) -> pa.Array:
         found, done = np.zeros(len(texts), bool), 0
         for batch in bounded_batches([pa.record_batch({"text": texts})], _BATCH_BYTES):
-            found[done + block.get().matches(batch["text"])[0]] = True
+            words, bounds = normalised_words(batch["text"])
+            for items in blocks.get():
+                found[done + items.matches(words, bounds)[0]] = True
             done += batch.num_rows
         return pa.array(found)
 
     return contains(text)
 
 
-def _blocks(benchmark: DataFrame, settings: SearchSettings) -> Iterator[_Block]:
-    """Fetch the items in blocks that were measured to hold at most `block_bytes` plus one item."""
+def _indexed_blocks(benchmark: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Index, in tasks, blocks that were measured to hold at most `block_bytes` plus one item."""
+
+    def index(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("text", "ascending"), ("item_id", "ascending")])
+        row = {"pickled": b"", "n_short": 0, "n_wordless": 0, "error": ""}
+        try:
+            built = _Block(rows, settings)
+        except ConfigError as error:
+            row["error"] = str(error)
+        else:
+            row["pickled"] = cloudpickle.dumps(built) if built.indexes else b""
+            row["n_short"], row["n_wordless"] = built.n_short, built.n_wordless
+        return pa.Table.from_pylist([row])
+
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
     size, count = F.octet_length("text") + 16, 1
     while True:
@@ -167,10 +189,12 @@ def _blocks(benchmark: DataFrame, settings: SearchSettings) -> Iterator[_Block]:
         if heaviest <= settings.block_bytes:
             break
         count = math.ceil(count * heaviest / settings.block_bytes)
-    for number in range(count):
-        rows = items.where(block == number).toArrow()
-        if rows.num_rows:
-            yield _Block(rows.sort_by([("text", "ascending"), ("item_id", "ascending")]), settings)
+    indexes = items.withColumn("block", block).groupBy("block").applyInArrow(index, _INDEXES)
+    return checkpoint(indexes).coalesce(count)
+
+
+def _unpickled(pickles: list[bytes]) -> list[_Block]:
+    return [cloudpickle.loads(pickled) for pickled in pickles]
 
 
 def _warn_of_small_items(n_short: int, n_wordless: int, settings: SearchSettings) -> None:
@@ -182,15 +206,24 @@ def _warn_of_small_items(n_short: int, n_wordless: int, settings: SearchSettings
 
 
 def _shared_blocks(benchmark: DataFrame, settings: SearchSettings) -> list[PerWorker]:
-    """Index the blocks one at a time, and send out those that have an item to search for."""
+    """Send out the blocks that have an item to search for, as one list for each scan."""
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
-    shared, n_short, n_wordless = [], 0, 0
-    for block in _blocks(benchmark, settings):
+
+    def send(pickles: list[bytes]) -> PerWorker:
+        return PerWorker(benchmark.sparkSession, partial(_unpickled, pickles))
+
+    shared, waiting, n_short, n_wordless = [], [], 0, 0
+    for block in _indexed_blocks(benchmark, settings).toLocalIterator():
+        if block.error:
+            raise ConfigError(block.error)
         n_short, n_wordless = n_short + block.n_short, n_wordless + block.n_wordless
-        if block.indexes:
-            shared.append(PerWorker(benchmark.sparkSession, lambda block=block: block))
+        if waiting and sum(map(len, waiting)) + len(block.pickled) > _SCAN_BYTES:
+            shared.append(send(waiting))
+            waiting = []
+        if block.pickled:
+            waiting.append(block.pickled)
     _warn_of_small_items(n_short, n_wordless, settings)
-    return shared
+    return [*shared, send(waiting)] if waiting else shared
 
 
 def _matches(docs: DataFrame, blocks: list[PerWorker]) -> DataFrame:
@@ -225,9 +258,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, for which `find_contamination` finds nothing.
 
-    With a benchmark of one block this is a filter in one scan, without a shuffle, however many
-    documents are contaminated. The findings of several blocks are joined to the documents, so that
-    no task needs more than one block.
+    If a worker can hold the indexes of all blocks, this is a filter in one scan, without a shuffle,
+    however many documents are contaminated. Otherwise the findings of several scans are joined to
+    the documents.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
     blocks = _shared_blocks(benchmark, settings)

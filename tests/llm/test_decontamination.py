@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from hamsieve.llm import queries
+from hamsieve.llm import decontamination, queries
 from hamsieve.llm.decontamination import (
     SearchSettings,
     closest_passage,
@@ -66,7 +67,7 @@ def test_edited_copies_are_found_at_the_target_recall_and_verified(spark, edit_s
     assert "Exchange" not in plan_of(matches)
 
 
-def test_odd_rows_on_both_sides_in_several_blocks(spark, odd_documents):
+def test_odd_rows_on_both_sides_in_several_blocks(spark, odd_documents, monkeypatch):
     very_end = prose(99, 60_000).split()[-30:]
     items = [
         *[(1, "“" + ",\n".join(very_end).upper() + "”")] * 2,
@@ -92,6 +93,9 @@ def test_odd_rows_on_both_sides_in_several_blocks(spark, odd_documents):
     for blocks in (SearchSettings(), settings):
         kept = drop_contaminated(odd_documents, benchmark(spark, items), blocks)
         assert_same_rows(kept, [(*row, *CLASHING_NAMES) for row in clean])
+    monkeypatch.setattr(decontamination, "_SCAN_BYTES", 1)
+    kept = drop_contaminated(odd_documents, benchmark(spark, items), settings)
+    assert_same_rows(kept, [(*row, *CLASHING_NAMES) for row in clean])
 
 
 def test_short_items_are_found_word_for_word_and_counted(spark):
@@ -106,6 +110,28 @@ def test_short_items_are_found_word_for_word_and_counted(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 9, 10, 11]
 
 
+def test_blocks_are_indexed_in_tasks_and_share_a_scan(spark, monkeypatch):
+    build = decontamination.WindowIndex
+
+    def build_in_task(*arguments):
+        if TaskContext.get() is None:
+            raise AssertionError("an index was built outside a task")
+        return build(*arguments)
+
+    monkeypatch.setattr(decontamination, "WindowIndex", build_in_task)
+    docs = documents(spark, [prose(at, 40) for at in range(8)])
+    items = benchmark(spark, [(at, prose(at, 30)) for at in range(6)])
+    settings, expected = SearchSettings(block_bytes=400), [(at, at, 0, 30, 30) for at in range(6)]
+    found = find_contamination(docs, items, settings)
+    assert plan_of(found).count("MapInArrow") == 1
+    assert_same_rows(found, expected)
+
+    monkeypatch.setattr(decontamination, "_SCAN_BYTES", 1)
+    found = find_contamination(docs, items, settings)
+    assert plan_of(found).count("MapInArrow") > 1
+    assert_same_rows(found, expected)
+
+
 def test_many_contaminated_documents_go_without_a_shuffle(spark, without_broadcasts, monkeypatch):
     monkeypatch.setattr("hamsieve.llm.decontamination._BATCH_BYTES", 2000)
     texts = [f"{prose(1000 + at, 50)} {'' if at % 3 else prose(1, 40)}" for at in range(90)]
