@@ -135,7 +135,7 @@ class ForestSettings(ModelSettings):
     min_samples_split: int = 5
     min_samples_leaf: int = 1
     min_weight_fraction_leaf: float = 0.0
-    max_bins: int = 12
+    max_bins: int = 32
     max_samples: int = 2_000_000
     class_weight: str | None = "balanced_subsample"
 

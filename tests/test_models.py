@@ -274,6 +274,15 @@ def test_the_forest_learns_from_the_magnitudes_of_rare_features(spark):
     assert brute_force.roc_auc(rows.label, rows.score) >= 0.95
 
 
+def test_the_forest_separates_values_within_the_top_tenth(spark):
+    rows = [(int(at >= 1120), [(0, at + 1.0)]) for at in range(1200)]
+    matrix = Matrix(made_up_matrix(spark, rows).rows, 1)
+    with training_set(matrix) as seen:
+        model = fit_forest(seen, ForestSettings(n_estimators=5, max_depth=3))
+        scored = model.transform(matrix.rows).toPandas()
+    assert ((scored.score > 0.5) == scored.label).all()
+
+
 def test_leaves_keep_their_spam_share_and_groups_of_trees_their_bound(spark, monkeypatch):
     monkeypatch.setattr(forest, "TREES_PER_GROUP", 4)
     shares = {-2.0: 0.0, -1.0: 0.25, 3.0: 1.0}
