@@ -1,7 +1,7 @@
 """Cross-validation without leakage: each fold relearns vocabulary, scaling and model.
 
 The texts are counted once, over all terms that any fold has chosen. A fold's weights are derived
-from those counts where they are needed, so the rows are stored once and all fits share each pass.
+from those counts where they are needed, so the rows are stored once for all the fits.
 """
 
 import logging
@@ -19,7 +19,8 @@ from hamsieve.functions.numeric import double_array
 from hamsieve.functions.sparse import map_values
 from hamsieve.models.logistic import fit_logistic_without_each_fold
 from hamsieve.models.settings import LogisticSettings
-from hamsieve.models.tiles import Features, Tile, Tiling, dense_tiles
+from hamsieve.models.sparse_tiles import SparseValues, sparse_tiles
+from hamsieve.models.tiles import Features, Tile, Tiling
 from hamsieve.models.training_set import TrainingSet, folded_training_set
 from hamsieve.operators.featurizer import Featurizer
 from hamsieve.operators.matrix import Matrix, summarize_groups
@@ -47,13 +48,15 @@ class _FoldWeights:
         factors = [idf.get(term, 0.0) for term in terms] + [1.0] * len(fitted.handmade_names)
         return cls(np.array(factors), len(terms))
 
+    def _weigh(self, counts: SparseValues, columns: np.ndarray, dtype: type) -> SparseValues:
+        factors, is_term = self.factors[columns].astype(dtype), columns < self.n_terms
+        norms = np.sqrt(counts.squared() @ (factors * is_term)[:, None] ** 2)[:, 0]
+        norms[norms == 0] = 1
+        return counts.times(lambda row, at: factors[at] / np.where(is_term[at], norms[row], 1))
+
     def tiles(self, features: Features, dtype: type) -> Iterator[Tile]:
-        for tile in dense_tiles(features, dtype):
-            terms = tile.values[:, : tile.columns.searchsorted(self.n_terms)]
-            terms *= self.factors[tile.columns[: terms.shape[1]]].astype(dtype)
-            norms = np.linalg.norm(terms, axis=1, keepdims=True)
-            terms /= np.where(norms > 0, norms, 1)
-            yield tile
+        for rows, columns, counts in sparse_tiles(features, dtype):
+            yield Tile(rows, columns, self._weigh(counts, columns, dtype))
 
     def view(self, training: TrainingSet) -> tuple[TrainingSet, Tiling]:
         factors, cells, norm = double_array(self.factors), F.col("features"), F.col("norm")
