@@ -11,7 +11,7 @@ from hamsieve.validation import from_mapping, is_number, require, require_choice
 
 LOGISTIC, SVM, RANDOM_FOREST = "logistic", "svm", "random_forest"
 
-# The deepest tree that MLlib grows; it stands in for "no limit".
+# The deepest tree that is grown; it stands in for "no limit".
 MAX_TREE_DEPTH = 30
 
 # Landmarks travel to every executor, so their number is limited.
@@ -125,9 +125,8 @@ class SvmSettings(PenalizedSettings):
 class ForestSettings(ModelSettings):
     """A random forest. Both balanced weightings are computed over all training rows.
 
-    Splits are chosen among `max_bins` bins per feature. A tree grows with its rows and has to fit
-    in one process, so `max_samples` bounds the labelled rows that it is fitted on: from a larger
-    training set, every group of trees draws its own random sample of about that size.
+    Splits are chosen among `max_bins` bins per feature. Every tree draws its own bootstrap sample
+    from all rows: about as many as there are, or about `max_samples` if that is given and less.
     """
 
     n_estimators: int = 50
@@ -136,7 +135,7 @@ class ForestSettings(ModelSettings):
     min_samples_leaf: int = 1
     min_weight_fraction_leaf: float = 0.0
     max_bins: int = 32
-    max_samples: int = 2_000_000
+    max_samples: int | None = None
     class_weight: str | None = "balanced_subsample"
 
     required = ("n_estimators", "max_depth")
@@ -145,8 +144,10 @@ class ForestSettings(ModelSettings):
     def __post_init__(self) -> None:
         super().__post_init__()
         require_count("max_depth", self.max_depth, most=MAX_TREE_DEPTH)
-        for name in ("n_estimators", "min_samples_split", "min_samples_leaf", "max_samples"):
+        for name in ("n_estimators", "min_samples_split", "min_samples_leaf"):
             require_count(name, getattr(self, name))
+        if self.max_samples is not None:
+            require_count("max_samples", self.max_samples)
         require_count("max_bins", self.max_bins, least=4)
         share = self.min_weight_fraction_leaf
         in_range = is_number(share) and 0 <= share < 0.5
