@@ -1,7 +1,7 @@
 """Cross-validation without leakage: each fold relearns vocabulary, scaling and model.
 
 The texts are counted once, over all terms that any fold has chosen. A fold's weights are derived
-from those counts where they are needed, so the rows are stored once for all the fits.
+from those counts where they are needed, so the rows are stored once and all fits share each pass.
 """
 
 import logging
@@ -32,6 +32,25 @@ from hamsieve.sources.tables import write_table
 logger = logging.getLogger(__name__)
 
 
+class _UnitWeights:
+    """A tile of counts that multiplies like its unit TF-IDF weights and hand-made features."""
+
+    __array_ufunc__ = None
+
+    def __init__(self, counts: SparseValues, factors: np.ndarray, is_term: np.ndarray) -> None:
+        self.counts, self.idf, self.plain = counts, factors * is_term, factors * ~is_term
+        norms = np.sqrt(counts.squared() @ self.idf**2)
+        self.norms = np.where(norms > 0, norms, 1)
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        of_terms = self.counts @ (self.idf * weights) / self.norms
+        return of_terms + self.counts @ (self.plain * weights)
+
+    def __rmatmul__(self, errors: np.ndarray) -> np.ndarray:
+        of_terms = (errors / self.norms.T) @ self.counts * self.idf.T
+        return of_terms + errors @ self.counts * self.plain.T
+
+
 @dataclass(frozen=True, eq=False)
 class _FoldWeights:
     """Turns the counts of the first `n_terms` positions into one fold's unit TF-IDF weights.
@@ -48,15 +67,10 @@ class _FoldWeights:
         factors = [idf.get(term, 0.0) for term in terms] + [1.0] * len(fitted.handmade_names)
         return cls(np.array(factors), len(terms))
 
-    def _weigh(self, counts: SparseValues, columns: np.ndarray, dtype: type) -> SparseValues:
-        factors, is_term = self.factors[columns].astype(dtype), columns < self.n_terms
-        norms = np.sqrt(counts.squared() @ (factors * is_term)[:, None] ** 2)[:, 0]
-        norms[norms == 0] = 1
-        return counts.times(lambda row, at: factors[at] / np.where(is_term[at], norms[row], 1))
-
     def tiles(self, features: Features, dtype: type) -> Iterator[Tile]:
         for rows, columns, counts in sparse_tiles(features, dtype):
-            yield Tile(rows, columns, self._weigh(counts, columns, dtype))
+            factors, is_term = self.factors[columns].astype(dtype), columns < self.n_terms
+            yield Tile(rows, columns, _UnitWeights(counts, factors[:, None], is_term[:, None]))
 
     def view(self, training: TrainingSet) -> tuple[TrainingSet, Tiling]:
         factors, cells, norm = double_array(self.factors), F.col("features"), F.col("norm")

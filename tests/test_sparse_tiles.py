@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from hamsieve.models.shared_passes import Problem
+from hamsieve.plans.cross_validation import _FoldWeights
 from tests.made_up import cells_of, sparse_features
 
 CELLS = pa.list_(pa.struct([("idx", pa.int32()), ("val", pa.float64())]))
@@ -23,3 +24,17 @@ def test_shared_passes_multiply_few_more_numbers_than_there_are_cells(n_rows, pe
     assert margins == pytest.approx(features @ weights)
     assert gradient == pytest.approx(errors.T @ features)
     assert numbers <= per_cell * np.count_nonzero(features)
+
+
+def test_a_fold_weighs_its_counts_without_filling_in_their_zeros():
+    counts = np.ceil(np.abs(sparse_features(300, 200)[0]))
+    random = np.random.default_rng(3)
+    factors = np.append(random.choice([0, 1.5, 4], 198), [1, 1])
+    expected = counts * factors
+    expected[:, :198] /= np.maximum(np.linalg.norm(expected[:, :198], axis=1, keepdims=True), 1)
+    weights, errors = random.normal(size=(200, 1)), random.normal(size=(300, 1))
+    cells = pa.array(cells_of(counts), CELLS)
+    ((rows, columns, values),) = _FoldWeights(factors, 198).tiles(cells, np.float64)
+    assert values @ weights[columns] == pytest.approx(expected[rows] @ weights)
+    assert errors[rows].T @ values == pytest.approx(errors.T @ expected[:, columns])
+    assert values.counts.dense.shape == (300, 2)
